@@ -94,11 +94,13 @@ def tweedie_unit_deviance(y: str | Column, mu: str | Column, p: float) -> Column
 def hash_unit(seed, *cols: str | Column) -> Column:
     """A uniform number in [0, 1) that depends only on ``seed`` and the columns.
 
-    It is the first eight hex digits of ``md5`` of the values joined by ``|``,
+    It is the first eight hex digits of ``md5`` of the values joined by ``|``
+    (a null is written ``\\N``),
     read as an unsigned 32-bit integer and divided by 2**32.  Reruns, row order
     and partitioning never change it, and SQL engines with ``md5`` agree.
     """
-    text = F.concat_ws("|", F.lit(str(seed)), *[col_of(c).cast("string") for c in cols])
+    parts = [F.coalesce(col_of(c).cast("string"), F.lit("\\N")) for c in cols]
+    text = F.concat_ws("|", F.lit(str(seed)), *parts)
     word = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
     return word.cast("double") / F.lit(4294967296.0)
 
