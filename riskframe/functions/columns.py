@@ -116,3 +116,10 @@ def hash_normal(seed, *cols: str | Column) -> Column:
 def weekday_monday1(c: str | Column) -> Column:
     """Day of week with Monday 1 to Sunday 7."""
     return F.weekday(col_of(c)) + F.lit(1)
+
+
+def log_factorial(n: str | Column) -> Column:
+    """``ln(n!)`` of a non-negative whole number, as a sum of logs (0 for 0 and 1)."""
+    n = col_of(n).cast("int")
+    terms = F.aggregate(F.sequence(F.lit(2), n), F.lit(0.0), lambda acc, k: acc + F.ln(k))
+    return F.when(n <= 1, F.lit(0.0)).otherwise(terms)

@@ -20,12 +20,13 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import (
-    band_right_closed, cap_upper, poisson_unit_deviance, safe_ln,
+    band_right_closed, cap_upper, log_factorial, poisson_unit_deviance, safe_ln,
 )
 from riskframe.functions.distributions import chi2_upper
 from riskframe.plans.policies import (
@@ -72,7 +73,8 @@ def glm_rows_of(current: DataFrame, seed: int = 0) -> DataFrame:
     split = random_split_of(current, seed)
     rows = current.join(split, "IDpol").select(
         "IDpol", cap_upper("ClaimNb", 4).cast("int").alias("ClaimNb"),
-        cap_upper("Exposure", 1.0).alias("Exposure"), "split", *RAW_FACTORS,
+        cap_upper("Exposure", 1.0).alias("Exposure"), "split",
+        *[f for f in RAW_FACTORS if f not in TERMS],
         *[term_column(t).alias(t) for t in TERMS])
     ok = F.col("Exposure") > 0
     for t in TERMS:
@@ -133,9 +135,7 @@ class PoissonGLM:
         """Contribution of one raw rating factor, recomputing its band or code."""
         term = FACTOR_TERMS[factor][0]
         if raw and factor in raw:
-            expr = term_column(term)
-            expr = _substitute(term, raw)
-            return self.term_contribution(term, {term: expr})
+            return self.term_contribution(term, {term: _substitute(term, raw)})
         return self.term_contribution(term)
 
 
@@ -211,7 +211,7 @@ def row_fit_statistics(rows: DataFrame, model: PoissonGLM) -> dict:
     mu = F.col("Exposure") * F.exp(model.log_rate())
     y = F.col("ClaimNb").cast("double")
     r = rows.agg(F.sum(poisson_unit_deviance(y, mu)).alias("dev"),
-                 F.sum(y * F.ln(mu) - mu - F.lgamma(y + 1)).alias("ll"),
+                 F.sum(y * F.ln(mu) - mu - log_factorial("ClaimNb")).alias("ll"),
                  F.count(F.lit(1)).alias("n")).first()
     return {"deviance": r["dev"], "loglik": r["ll"], "n": r["n"],
             "aic": -2.0 * r["ll"] + 2.0 * model.n_params}
@@ -227,15 +227,28 @@ def fitted_frequency_glm(spark: SparkSession, root: str):
     return rows, model
 
 
-def poisson_glm(spark: SparkSession, root: str) -> DataFrame:
+def coefficient_table(spark: SparkSession, model: PoissonGLM, stats: dict | None = None) -> DataFrame:
+    """Estimates with standard errors and z values; AIC and deviance of the fit repeated."""
+    z = model.coef / np.where(model.se > 0, model.se, np.nan)
+    stats = stats or {}
+    aic, dev = stats.get("aic"), stats.get("deviance")
+    data = [(n, float(b), float(s), float(zz), aic, dev, model.n_params)
+            for n, b, s, zz in zip(model.names, model.coef, model.se, z)]
+    return spark.createDataFrame(data, "term string, estimate double, se double, z double, "
+                                       "aic double, deviance double, parameters int")
+
+
+def poisson_glm_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Fit the frequency GLM, write its coefficient table (with AIC) and return the scores."""
     rows, model = fitted_frequency_glm(spark, root)
+    stats = row_fit_statistics(rows.filter(F.col("split") == "train"), model)
+    coefficient_table(spark, model, stats).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     return score(rows, model)
 
 
-def coefficient_table(spark: SparkSession, model: PoissonGLM) -> DataFrame:
-    z = model.coef / np.where(model.se > 0, model.se, np.nan)
-    data = [(n, float(b), float(s), float(zz)) for n, b, s, zz in zip(model.names, model.coef, model.se, z)]
-    return spark.createDataFrame(data, "term string, estimate double, se double, z double")
+def poisson_glm(spark: SparkSession, root: str) -> DataFrame:
+    from riskframe.session import run_folder
+    return poisson_glm_job(spark, root, run_folder(spark, "poisson-glm"))
 
 
 def null_model_of(feats: DataFrame, split: DataFrame) -> DataFrame:
@@ -311,8 +324,10 @@ def price_portfolio_job(spark: SparkSession, root: str, out_dir: str, seed: int
     rows = glm_rows_of(current).drop("split").join(groups.select("IDpol", "split"), "IDpol")
     rows.write.mode("overwrite").parquet(f"{out_dir}/pricing_rows")
     rows = spark.read.parquet(f"{out_dir}/pricing_rows")
-    model = fit_poisson_glm(rows.filter(F.col("split") == "train"))
-    coefficient_table(spark, model).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
+    train = rows.filter(F.col("split") == "train")
+    model = fit_poisson_glm(train)
+    coefficient_table(spark, model, row_fit_statistics(train, model)) \
+        .write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     score(rows, model).write.mode("overwrite").parquet(f"{out_dir}/scored_policies")
     scored = spark.read.parquet(f"{out_dir}/scored_policies")
     report = scored.join(rows.select("IDpol", "ClaimNb"), "IDpol").groupBy("split").agg(
@@ -346,28 +361,64 @@ def severity_rows(spark: SparkSession, root: str) -> DataFrame:
     for c in ["Age", "Gender", "MaritalStatus", "PartTimeFullTime", "LogWages",
               "HoursWorkedPerWeek", "AccWeekday", "LogDelay"]:
         ok = ok & F.col(c).isNotNull()
-    feats = [(F.col(k) == F.lit(v)).cast("double").alias(f"{k}={v}")
+    feats = [(F.col(k) == F.lit(v)).cast("double").alias(f"{k}_{v}")
              for k, vs in SEVERITY_LEVELS.items() for v in vs]
     feats += [F.col(c).cast("double").alias(c) for c in SEVERITY_NUMBERS]
     return rows.filter(ok).select("ClaimNumber", "split", "Claim", *feats)
 
 
 def severity_feature_names() -> list[str]:
-    return [f"{k}={v}" for k, vs in SEVERITY_LEVELS.items() for v in vs] + SEVERITY_NUMBERS
+    return [f"{k}_{v}" for k, vs in SEVERITY_LEVELS.items() for v in vs] + SEVERITY_NUMBERS
 
 
 def _assembled(rows: DataFrame) -> DataFrame:
     names = severity_feature_names()
-    return VectorAssembler(inputCols=[f"`{n}`" if False else n for n in names],
-                           outputCol="features").transform(rows)
+    return VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+
+
+def _gamma_terms(cols: dict, theta: np.ndarray):
+    """Gamma log-likelihood (unit dispersion), gradient and Hessian of a batch."""
+    names = severity_feature_names()
+    x = np.column_stack([np.ones(len(cols["Claim"]))] + [cols[n] for n in names])
+    y = cols["Claim"]
+    eta = x @ theta
+    r = y * np.exp(-eta)
+    ll = float(np.sum(-r - eta))
+    g = x.T @ (r - 1.0)
+    h = -(x.T @ (x * r[:, None]))
+    return ll, g, h
+
+
+def fit_gamma_glm(train: DataFrame) -> np.ndarray:
+    """Log-link gamma GLM by Newton's method on per-partition sums.
+
+    The observed information ``sum (y/mu) x x'`` is positive definite, and the
+    step is halved until the likelihood rises, so heavy-tailed sizes cannot
+    make the iteration diverge.  Returns the intercept followed by the slopes.
+    """
+    from riskframe.operators.newton import newton_fit
+    names = severity_feature_names()
+    data = train.select("Claim", *names).persist()
+    mean_log = data.agg(F.ln(F.avg("Claim"))).first()[0]
+    theta0 = np.zeros(1 + len(names))
+    theta0[0] = mean_log
+    fit = newton_fit(data, ["Claim", *names], _gamma_terms, theta0, max_iter=100, tol=1e-10)
+    data.unpersist()
+    return fit.theta
+
+
+def linear_predictor(theta: np.ndarray, names: Sequence[str]) -> Column:
+    expr = F.lit(float(theta[0]))
+    for b, n in zip(theta[1:], names):
+        expr = expr + F.lit(float(b)) * F.col(n)
+    return expr
 
 
 def gamma_glm(spark: SparkSession, root: str) -> DataFrame:
-    rows = _assembled(severity_rows(spark, root)).persist()
-    glr = GeneralizedLinearRegression(family="gamma", link="log", labelCol="Claim",
-                                      featuresCol="features", maxIter=100, tol=1e-12)
-    fit = glr.fit(rows.filter(F.col("split") == "train"))
-    return fit.transform(rows).select("ClaimNumber", "split", F.col("prediction").alias("mu"))
+    rows = severity_rows(spark, root)
+    theta = fit_gamma_glm(rows.filter(F.col("split") == "train"))
+    return rows.select("ClaimNumber", "split",
+                       F.exp(linear_predictor(theta, severity_feature_names())).alias("mu"))
 
 
 def log_ols(spark: SparkSession, root: str) -> DataFrame:
@@ -420,9 +471,5 @@ def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(n, 1),
                             elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-12)
     fit = lr.fit(train)
-    p = F.udf  # placeholder to keep the import set minimal
-    out = fit.transform(rows).select("car_id", "split",
-                                     F.element_at(F.col("probability").cast("string"), 1).alias("_x")
-                                     if False else F.col("probability"))
-    from pyspark.ml.functions import vector_to_array
-    return out.select("car_id", "split", vector_to_array("probability")[1].alias("p"))
+    return fit.transform(rows).select("car_id", "split",
+                                      vector_to_array("probability")[1].alias("p"))
