@@ -62,9 +62,9 @@ def assert_same(got: pd.DataFrame, want: pd.DataFrame, keys=None, rtol=1e-6, ato
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), f"rows {len(got)} != {len(want)}"
     got, want = _normalise(got), _normalise(want)
-    order = list(keys) if keys else list(got.columns)
-    g = sorted(got.itertuples(index=False), key=lambda r: [_sort_key(getattr(r, c)) for c in order])
-    w = sorted(want.itertuples(index=False), key=lambda r: [_sort_key(getattr(r, c)) for c in order])
+    order = [list(got.columns).index(c) for c in (keys or got.columns)]
+    g = sorted(got.itertuples(index=False, name=None), key=lambda r: [_sort_key(r[i]) for i in order])
+    w = sorted(want.itertuples(index=False, name=None), key=lambda r: [_sort_key(r[i]) for i in order])
     for i, (a, b) in enumerate(zip(g, w)):
         for c, x, y in zip(got.columns, a, b):
             assert _close(x, y, rtol, atol), f"row {i} column {c}: {x!r} != {y!r}\n{a}\n{b}"
