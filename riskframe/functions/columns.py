@@ -62,7 +62,7 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 def xlogy_over(y: str | Column, mu: str | Column) -> Column:
     """``y * ln(y / mu)`` with the convention ``0 * ln 0 = 0``."""
     y, mu = col_of(y), col_of(mu)
-    return F.when(y == 0, F.lit(0.0)).otherwise(y * F.ln(y / mu))
+    return F.when(y == 0, F.lit(0.0)).otherwise(y * F.ln(F.try_divide(y, mu)))
 
 
 def poisson_unit_deviance(y: str | Column, mu: str | Column) -> Column:
