@@ -325,6 +325,11 @@ prepared AS (
   FROM current_policies)
 """
 
+CURRENT_LOADS_SQL = "WITH " + CURRENT_POLICIES_SQL + """
+SELECT IDpol, ClaimNb, Exposure, Area, VehPower, VehAge, DrivAge, BonusMalus, VehBrand,
+       VehGas, Density, Region, loaded_at FROM current_loads
+"""
+
 CURATED_POLICIES_SQL = "WITH " + CURRENT_POLICIES_SQL + """
 SELECT IDpol, ClaimNb, Exposure, Area, VehPower, VehAge, DrivAge, BonusMalus, VehBrand,
        VehGas, Density, Region, loaded_at FROM current_policies
