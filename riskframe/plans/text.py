@@ -699,3 +699,43 @@ SELECT SCASEID, CAST(len(ws) AS INTEGER) AS words, CAST(length(text_en) AS INTEG
          AS stopwords
 FROM words
 """
+
+
+# --- topic clusters ----------------------------------------------------------------------
+
+def topic_clusters_of(cleaned: DataFrame, k: int = 8, outlier_share: float = 0.05,
+                      min_size: int = 5, seed: int = 0) -> DataFrame:
+    """Cluster narratives into topics; far-from-centre cases and tiny topics become -1.
+
+    TF-IDF vectors (unit length, so squared distance is ``2 - 2 cos``) are
+    clustered by MLlib's bisecting k-means.  A case is an outlier when its
+    distance to its centre is above the ``1 - outlier_share`` quantile of all
+    such distances, or when its topic has fewer than ``min_size`` cases.
+    """
+    from pyspark.ml.clustering import BisectingKMeans
+    docs = term_docs(cleaned)
+    featurizer = TfidfFeaturizer(term_dictionary(docs))
+    vecs = featurizer.transform(docs).persist()
+    model = BisectingKMeans(k=k, seed=seed, featuresCol="features",
+                            predictionCol="topic").fit(vecs)
+    centres = model.clusterCenters()
+    spark = cleaned.sparkSession
+    cdf = spark.createDataFrame([(i, [float(v) for v in c]) for i, c in enumerate(centres)],
+                                "topic int, centre array<double>")
+    from pyspark.ml.functions import vector_to_array
+    scored = model.transform(vecs).select("SCASEID", F.col("topic").cast("int").alias("topic"),
+                                          vector_to_array("features").alias("_x"))
+    j = scored.join(F.broadcast(cdf), "topic")
+    dist = F.sqrt(F.aggregate(F.zip_with("_x", "centre", lambda a, b: (a - b) * (a - b)),
+                              F.lit(0.0), lambda acc, v: acc + v))
+    j = j.select("SCASEID", "topic", dist.alias("distance"))
+    cut = j.approxQuantile("distance", [1.0 - outlier_share], 1e-4)[0]
+    sizes = j.groupBy("topic").agg(F.count(F.lit(1)).alias("_size"))
+    out = j.join(F.broadcast(sizes), "topic")
+    topic = F.when((F.col("distance") > F.lit(cut)) | (F.col("_size") < min_size), F.lit(-1)) \
+        .otherwise(F.col("topic"))
+    return out.select("SCASEID", topic.alias("topic"), "distance")
+
+
+def topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return topic_clusters_of(clean_text(spark, root))

@@ -138,3 +138,12 @@ def test_impute_missing(spark, root_small):
     mode = raw.HRSLEEP.value_counts()
     best = mode[mode == mode.max()].index.min()
     assert np.allclose(m[m.sleep_imputed == 1].HRSLEEP, best)
+
+
+def test_interval_event_model_scores_those_at_risk(spark, root_small):
+    from riskframe.plans import survival as V
+    prepared = V.prepared_subjects(spark, root_small)
+    got = V.interval_event_model_of(prepared, max_rounds=20).toPandas()
+    at_risk = prepared.filter("time >= 2").count()
+    assert len(got) == at_risk and got.subject_id.is_unique
+    assert ((got.p > 0) & (got.p < 1)).all()

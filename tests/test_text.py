@@ -105,3 +105,11 @@ def test_crash_text_run_scores_every_case_once_per_language(spark, root_small):
     assert out.loc["en", "n_train"] + out.loc["en", "n_test"] == n_en
     assert out.loc["ge", "n_train"] + out.loc["ge", "n_test"] == n_ge
     assert (out.auc >= 0.48).all()
+
+
+def test_topic_clusters_cover_every_case_with_few_outliers(spark, root_small):
+    cleaned = T.clean_text(spark, root_small)
+    got = T.topic_clusters_of(cleaned).toPandas()
+    assert sorted(got.SCASEID) == sorted(r.SCASEID for r in cleaned.select("SCASEID").collect())
+    assert (got.topic == -1).mean() <= 0.15
+    assert (got.distance >= 0).all()
