@@ -9,9 +9,8 @@ applied batches; a restart reads the log, continues from the last version
 and skips the batches already recorded.  A crash between the two writes
 leaves a version nobody points to, which the rerun overwrites.
 
-The streaming job reads the load file with its declared schema, keeps its
-progress in a checkpoint folder, and runs the same merge on every
-micro-batch through ``foreachBatch``.
+:mod:`riskframe.streaming.policy_loads` runs the same merge on every
+micro-batch of a stream.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskframe.plans.policies import POLICY_COLUMNS, latest_loads
 from riskframe.session import run_folder
-from riskframe.sources import SCHEMAS, read_table
+from riskframe.sources import read_table
 
 LOG_SCHEMA = "seq int, batch string, version string"
 
@@ -81,28 +80,3 @@ def upsert_policy_loads_job(spark: SparkSession, root: str, out_dir: str,
 
 def upsert_policy_loads(spark: SparkSession, root: str) -> DataFrame:
     return upsert_policy_loads_job(spark, root, run_folder(spark, "policy-upsert"))
-
-
-STREAM_COLUMNS = ["IDpol", "ClaimNb", "Exposure", "Region", "loaded_at"]
-
-
-def stream_policy_loads_job(spark: SparkSession, root: str, out_dir: str,
-                            files_per_batch: int = 1) -> DataFrame:
-    """Consume the load file as a stream, upserting each micro-batch, and return the target."""
-    stream = spark.readStream.schema(SCHEMAS["policy_years"]) \
-        .option("pathGlobFilter", "policy_years.parquet") \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, out_dir, f"micro-{batch_id:09d}", batch.dropDuplicates())
-
-    query = stream.writeStream.foreachBatch(upsert) \
-        .option("checkpointLocation", f"{out_dir}/checkpoint") \
-        .trigger(availableNow=True).start()
-    query.awaitTermination()
-    target = current_target(spark, out_dir)
-    return target.select(*STREAM_COLUMNS)
-
-
-def stream_policy_loads(spark: SparkSession, root: str) -> DataFrame:
-    return stream_policy_loads_job(spark, root, run_folder(spark, "policy-stream"))

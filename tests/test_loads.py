@@ -3,6 +3,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from riskframe.plans import loads as L
+from riskframe.streaming import policy_loads as S
 from riskframe.plans.policies import POLICY_COLUMNS, latest_loads
 from riskframe.sources import read_table
 
@@ -34,12 +35,12 @@ def test_upsert_is_order_repeat_and_restart_proof(spark, root_tiny):
 
 def test_stream_matches_upsert_and_survives_restart(spark, root_tiny):
     raw = read_table(spark, root_tiny, "policy_years")
-    want = _rows(latest_loads(raw), L.STREAM_COLUMNS)
+    want = _rows(latest_loads(raw), S.STREAM_COLUMNS)
     out = tempfile.mkdtemp(prefix="stream-")
-    got = L.stream_policy_loads_job(spark, root_tiny, out)
-    assert _rows(got, L.STREAM_COLUMNS) == want
-    again = L.stream_policy_loads_job(spark, root_tiny, out)
-    assert _rows(again, L.STREAM_COLUMNS) == want
+    got = S.stream_policy_loads_job(spark, root_tiny, out)
+    assert _rows(got, S.STREAM_COLUMNS) == want
+    again = S.stream_policy_loads_job(spark, root_tiny, out)
+    assert _rows(again, S.STREAM_COLUMNS) == want
 
 
 def test_upsert_matches_sql(spark, root_odd):
