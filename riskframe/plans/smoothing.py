@@ -263,3 +263,82 @@ def recalibrate_of(scored: DataFrame, alpha: float = 0.1, points: int = 100) ->
 
 def recalibrate(spark: SparkSession, root: str) -> DataFrame:
     return recalibrate_of(model_scores_scored(spark, root))
+
+
+# --- additive correction of the frequency GLM --------------------------------------------
+
+def _block_diag(*mats: np.ndarray) -> np.ndarray:
+    n = sum(m.shape[0] for m in mats)
+    out = np.zeros((n, n))
+    i = 0
+    for m in mats:
+        k = m.shape[0]
+        out[i:i + k, i:i + k] = m
+        i += k
+    return out
+
+
+def poisson_gam_of(rows: DataFrame, model, segments: int = 10, max_iter: int = 12,
+                   tol: float = 1e-6) -> DataFrame:
+    """GLM prediction times ``exp(f1(DrivAge) + f2(BonusMalusC))`` with P-spline ``f``.
+
+    Training policies are summed to cells of (DrivAge, BonusMalusC) with
+    their claims and GLM expected claims; penalised IRLS on the cells (one
+    ``B'WB`` aggregate per iteration, second-difference penalties, smoothing
+    weight by GCV) fits the correction.  The second basis drops its first
+    column so the two smooths do not share a constant.
+    """
+    mu_glm = F.col("Exposure") * F.exp(model.log_rate())
+    scored = rows.withColumn("mu_glm", mu_glm)
+    train = scored.filter(F.col("split") == "train")
+    cells = train.groupBy("DrivAge", "BonusMalusC").agg(
+        F.sum("ClaimNb").cast("double").alias("y"), F.sum("mu_glm").alias("m")).persist()
+    b = cells.agg(F.min("DrivAge"), F.max("DrivAge"), F.min("BonusMalusC"),
+                  F.max("BonusMalusC")).first()
+    lo1, hi1, lo2, hi2 = (float(v) for v in b)
+
+    def basis():
+        b1 = bspline_columns(F.col("DrivAge"), lo1, hi1, segments)
+        b2 = bspline_columns(F.col("BonusMalusC"), lo2, hi2, segments)[1:]
+        return b1, b2
+
+    b1, b2 = basis()
+    # The basis is evaluated once per cell; iterations only read its columns.
+    cells_b = cells.select("y", "m", *[c.alias(f"_b{i}") for i, c in enumerate(b1 + b2)]).persist()
+    cols = [F.col(f"_b{i}") for i in range(len(b1) + len(b2))]
+    penalty = _block_diag(difference_penalty(len(b1)), difference_penalty(len(b2))) \
+        + 1e-9 * np.eye(len(cols))
+    from riskframe.operators.newton import partition_sums
+    names = ["y", "m"] + [f"_b{i}" for i in range(len(cols))]
+    k = len(cols)
+    beta = np.zeros(k)
+
+    def irls_sums(c, beta_now):
+        x = np.column_stack([c[f"_b{i}"] for i in range(k)])
+        eta = x @ beta_now
+        mu = c["m"] * np.exp(eta)
+        z = eta + (c["y"] - mu) / mu
+        return np.concatenate([[len(z), np.sum(mu * z * z)], x.T @ (mu * z),
+                               (x.T @ (x * mu[:, None])).ravel()])
+
+    for _ in range(max_iter):
+        v = partition_sums(cells_b, names, lambda c, b=beta: irls_sums(c, b), 2 + k + k * k)
+        n, zz, bty, btb = int(v[0]), v[1], v[2:2 + k], v[2 + k:].reshape(k, k)
+        new, _ = gcv_fit(btb, bty, zz, n, penalty)
+        moved = float(np.max(np.abs(new - beta)))
+        beta = new
+        if moved < tol:
+            break
+    cells_b.unpersist()
+    cells.unpersist()
+    correction = F.exp(sum((F.lit(float(v)) * c for v, c in zip(beta, b1 + b2)), F.lit(0.0)))
+    return scored.select("IDpol", "split", "DrivAge", "BonusMalusC", "mu_glm",
+                         (F.col("mu_glm") * correction).alias("mu"))
+
+
+def poisson_gam(spark: SparkSession, root: str) -> DataFrame:
+    from riskframe.plans.glm import fitted_frequency_glm
+    rows, model = fitted_frequency_glm(spark, root)
+    return poisson_gam_of(rows, model)
+
+

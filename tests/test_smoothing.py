@@ -45,3 +45,13 @@ def test_recalibrate_covers_every_scored_policy(spark, root_small):
     got = S.recalibrate_of(scored, points=30)
     assert got.count() == scored.count()
     assert got.filter(F.col("recalibrated").isNull()).count() == 0
+
+
+def test_poisson_gam_balances_training_cells(spark, root_tiny):
+    from riskframe.plans.glm import fitted_frequency_glm
+    rows, model = fitted_frequency_glm(spark, root_tiny)
+    out = S.poisson_gam_of(rows, model, max_iter=12, tol=1e-9)
+    t = out.join(rows.select("IDpol", "ClaimNb"), "IDpol").filter(F.col("split") == "train") \
+        .agg(F.sum("mu").alias("m"), F.sum("ClaimNb").alias("y")).first()
+    # The B-spline bases sum to one, so the score equations balance the training totals.
+    assert abs(t["m"] / t["y"] - 1) < 1e-3
