@@ -147,3 +147,25 @@ def test_interval_event_model_scores_those_at_risk(spark, root_small):
     at_risk = prepared.filter("time >= 2").count()
     assert len(got) == at_risk and got.subject_id.is_unique
     assert ((got.p > 0) & (got.p < 1)).all()
+
+
+def test_survival_tree_curves_are_leaf_kaplan_meier(spark, root_small):
+    import numpy as np
+    from riskframe.plans import survival as V
+    prepared = V.prepared_subjects(spark, root_small)
+    got = V.survival_tree_of(prepared).toPandas()
+    subj = prepared.select("subject_id", "time", "event").toPandas()
+    j = got.merge(subj, on="subject_id")
+    assert got.subject_id.is_unique
+    train = j[j.split == "train"]
+    for leaf, grp in train.groupby("leaf"):
+        assert len(grp) >= 15
+        tb = np.minimum(np.floor(grp.time), 20)
+        s, want = 1.0, []
+        for k in range(21):
+            n = (tb >= k).sum()
+            d = ((tb == k) & (grp.event == 1)).sum()
+            s *= (1 - d / n) if n else 1.0
+            want.append(s)
+        assert np.allclose(grp.curve.iloc[0], want[1:])
+        assert all(a >= b - 1e-12 for a, b in zip(want, want[1:]))
