@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from riskframe.functions.columns import poisson_unit_deviance, xlogy_over
 from riskframe.functions.distributions import t_two_sided_udf
 from riskframe.operators.ordered import exact_quantiles, running_sums
-from riskframe.plans.policies import curate_policy_years, prepared_policies
+from riskframe.plans.policies import CURRENT_POLICIES_SQL, curate_policy_years, prepared_policies
 from riskframe.sources import read_table
 
 Z_975 = 1.959964  # two-sided 95% normal quantile
@@ -479,8 +479,6 @@ def score_decomposition(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over views named after the tables.
-from riskframe.plans.policies import CURRENT_POLICIES_SQL  # noqa: E402
-
 _SCORED = "WITH " + CURRENT_POLICIES_SQL + """,
 scored AS (
   SELECT s.model, s.IDpol, p.ClaimNb AS y, p.Exposure, p.Region, p.DrivAge, p.BonusMalus,
