@@ -155,11 +155,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     folder = run_folder(spark, "fingerprints")
     rows.mapInPandas(_fingerprints, f"id {kind}, n_shingles long, digest long, keys array<long>, minima binary") \
-        .write.parquet(folder)
-    prints = spark.read.parquet(folder)
-    linked = prints.where("id is not null and digest is not null")
-    classes = linked.groupBy("digest").agg(F.min("id").alias("id"))
-    heads = linked.join(classes, ["digest", "id"], "left_semi").dropDuplicates(["digest"])
+        .write.parquet(f"{folder}/texts")
+    prints = spark.read.parquet(f"{folder}/texts")
+    (prints.where("id is not null and digest is not null").groupBy("digest")
+     .agg(F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("minima").alias("minima"))
+     .write.parquet(f"{folder}/classes"))
+    heads = spark.read.parquet(f"{folder}/classes")
+    classes = heads.select("digest", "id")
 
     bands = heads.select("digest", F.explode("keys").alias("key"))
     buckets = (bands.groupBy("key").agg(F.min_by("digest", F.xxhash64("key", "digest")).alias("head"),
@@ -170,7 +172,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     related = (pairs.join(minima.withColumnsRenamed({"digest": "a", "minima": "ma"}), "a")
                .join(minima.withColumnsRenamed({"digest": "b", "minima": "mb"}), "b")
                .select("a", "b", "ma", "mb").mapInPandas(_related, "a long, b long"))
-    members = connected_components(related).withColumnsRenamed({"node": "digest", "root": "cluster"})
+    found = connected_components(related)
+    members = (found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
+               .withColumnsRenamed({"node": "digest", "root": "cluster"}).checkpoint())
 
     sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     small = F.pmod(F.xxhash64("cluster"), F.lit(max(1, members.count() // BLOCK)))
