@@ -45,7 +45,8 @@ def token_deltas(changes: DataFrame, tokenizer: str | None = None,
             begin = encoder.encode(part["text"].tolist())[1]
             part["tokens"] = np.diff(begin) * part["sign"]
             yield (part.groupby(["source", "lang"], dropna=False)
-                   .agg(documents=("sign", "sum"), tokens=("tokens", "sum")).reset_index())
+                   .agg(documents=("sign", "sum"), tokens=("tokens", "sum")).reset_index()
+                   .astype({"source": object, "lang": object}))
 
     definition = tokenizer_file(tokenizer)
     version = version or hashlib.sha256(definition.encode()).hexdigest()[:12]
