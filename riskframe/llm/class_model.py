@@ -130,6 +130,13 @@ class ClassModel:
     counts: DataFrame
 
 
+def most_frequent(counts: DataFrame, most: int = HELD_COUNTS) -> pd.DataFrame:
+    """Words from the lowest count at which no more than ``most`` words remain."""
+    sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fits = sizes["n"][sizes["count"].cumsum() <= most]
+    return counts.where(F.col("n") >= int(fits.min())).toPandas() if len(fits) else counts.limit(0).toPandas()
+
+
 def train(texts: DataFrame, text_column: str = "text") -> ClassModel:
     """Count words and unit pairs over all of ``texts`` and cluster the units."""
     spark = texts.sparkSession
@@ -138,8 +145,8 @@ def train(texts: DataFrame, text_column: str = "text") -> ClassModel:
     (column.mapInPandas(_counted, "word long, ending long, n long")
      .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).write.parquet(folder))
     counts = spark.read.parquet(folder)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(HELD_COUNTS).toPandas()
-    top = frequent.head(OWN_UNITS).sort_values("word")
+    frequent = most_frequent(counts)
+    top = frequent.sort_values(["n", "word"], ascending=[False, True]).head(OWN_UNITS).sort_values("word")
     own = top["word"].to_numpy(np.int64)
 
     def paired(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,6 +161,7 @@ def train(texts: DataFrame, text_column: str = "text") -> ClassModel:
     cells = column.mapInPandas(paired, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     pairs = np.zeros(UNITS * UNITS)
     pairs[cells["cell"]] = cells["n"]
+    del cells
     pairs = pairs.reshape(UNITS, UNITS)
     group = exchange(pairs)
 
