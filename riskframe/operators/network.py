@@ -146,22 +146,18 @@ def _arrays(pdf: pd.DataFrame):
 
 def train_network(rows: DataFrame, net: Network, kind: str = "poisson", rounds: int = 30,
                   local_epochs: int = 2, batch: int = 256, lr: float = 0.002,
-                  seed: int = 0, one_se: bool = False) -> Network:
+                  seed: int = 0) -> Network:
     """Train on rows with ``x`` (array), ``y``, ``offset``, ``weight`` and ``valid`` (bool).
 
     Validation rows are scored but not trained on; the weights of the round
     with the lowest validation loss are returned, with the per-round history
-    ``(round, training loss, validation loss)`` (mean unit deviances).  With
-    ``one_se`` the earliest round within one standard error of the lowest
-    validation loss is returned instead, which keeps a network that starts at
-    a fitted model from trading it for noise.
+    ``(round, training loss, validation loss)`` (mean unit deviances).
     """
     data = rows.select("x", "y", "offset", "weight", "valid").persist()
     shapes = net.shapes()
     current = net.layers
     best = (np.inf, current)
     history = []
-    snapshots = []
     for r in range(rounds + 1):
         flat = np.concatenate([np.concatenate([w.ravel(), b]) for w, b in current])
         train_now = r < rounds
@@ -177,8 +173,6 @@ def train_network(rows: DataFrame, net: Network, kind: str = "poisson", rounds:
             lt, _ = loss_and_grad(layers, x[tr], y[tr], off[tr], wt[tr], kind) if tr.any() else (0.0, None)
             lv, _ = loss_and_grad(layers, x[valid], y[valid], off[valid], wt[valid], kind) \
                 if valid.any() else (0.0, None)
-            lv2 = float(np.sum(unit_losses(layers, x[valid], y[valid], off[valid], kind) ** 2)) \
-                if valid.any() else 0.0
             new = layers
             if train_now and tr.any():
                 pid = TaskContext.get().partitionId()
@@ -187,29 +181,21 @@ def train_network(rows: DataFrame, net: Network, kind: str = "poisson", rounds:
             nflat = np.concatenate([np.concatenate([w.ravel(), b]) for w, b in new])
             yield pd.DataFrame({"p": [nflat.tolist()], "n": [float(tr.sum())],
                                 "lt": [float(lt)], "lv": [float(lv)],
-                                "nv": [float(valid.sum())], "wt": [float(wt[tr].sum())],
-                                "wv": [float(wt[valid].sum())], "lv2": [lv2]})
+                                "wt": [float(wt[tr].sum())],
+                                "wv": [float(wt[valid].sum())]})
 
         out = data.mapInPandas(run, "p array<double>, n double, lt double, lv double, "
-                                    "nv double, wt double, wv double, lv2 double").collect()
+                                    "wt double, wv double").collect()
         n = sum(o["n"] for o in out)
         train_loss = sum(o["lt"] for o in out) / max(sum(o["wt"] for o in out), 1e-12)
         valid_loss = sum(o["lv"] for o in out) / max(sum(o["wv"] for o in out), 1e-12)
         history.append((r, float(train_loss), float(valid_loss)))
-        nv = sum(o["nv"] for o in out)
-        second = sum(o["lv2"] for o in out) / max(nv, 1.0)
-        se = float(np.sqrt(max(second - valid_loss ** 2, 0.0) / max(nv, 1.0)))
-        snapshots.append((valid_loss, se, current))
         if valid_loss < best[0]:
             best = (valid_loss, current)
         if train_now and n > 0:
             avg = sum(np.array(o["p"]) * o["n"] for o in out if o["n"] > 0) / n
             current = unflatten(avg, shapes)
     data.unpersist()
-    if one_se and snapshots:
-        low, low_se, _ = min(snapshots, key=lambda t: t[0])
-        chosen = next(w for v, _, w in snapshots if v <= low + low_se)
-        return Network(chosen, history)
     return Network(best[1], history)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import safe_ln, weekday_monday1
+from riskframe.session import run_folder
 from riskframe.sources import read_table
 
 
@@ -57,6 +58,11 @@ def curate_motor_claims_job(spark: SparkSession, root: str, out_dir: str) -> Dat
     return spark.read.parquet(f"{out_dir}/claims_accepted")
 
 
+def publish_motor_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Write accepted and quarantined claims to a new folder and return the accepted ones."""
+    return curate_motor_claims_job(spark, root, run_folder(spark, "motor-claims"))
+
+
 def claim_histogram_of(claims: DataFrame, max_delay_bin: int = 24) -> DataFrame:
     d = delay_days()
     c = claims.filter(F.col("ClaimAmount") > 0).select(

@@ -14,6 +14,7 @@ from riskframe.functions.columns import (
     tweedie_unit_deviance, weekday_monday1,
 )
 from riskframe.operators.ordered import exact_quantiles, running_sums
+from riskframe.session import run_folder
 from riskframe.sources import read_table
 
 
@@ -43,6 +44,11 @@ def prepare_injury_claims_job(spark: SparkSession, root: str, out_dir: str) -> D
     return spark.read.parquet(f"{out_dir}/injury_prepared")
 
 
+def publish_injury_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Write the prepared claims to a new folder and return them."""
+    return prepare_injury_claims_job(spark, root, run_folder(spark, "injury-claims"))
+
+
 SEVERITY_FACTORS = ["Gender", "MaritalStatus", "PartTimeFullTime", "AccYear", "AccWeekday"]
 
 

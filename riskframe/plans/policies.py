@@ -16,6 +16,7 @@ from riskframe.functions.columns import (
     band_right_closed, cap_upper, ratio, safe_ln, title_trim,
 )
 from riskframe.operators.ordered import null_safe_join, running_sums
+from riskframe.session import run_folder
 from riskframe.sources import read_table
 
 POLICY_COLUMNS = ["IDpol", "ClaimNb", "Exposure", "Area", "VehPower", "VehAge", "DrivAge",
@@ -82,6 +83,11 @@ def curate_policy_years(spark: SparkSession, root: str) -> DataFrame:
     return current_policies(read_table(spark, root, "policy_years"))
 
 
+def publish_policy_years(spark: SparkSession, root: str) -> DataFrame:
+    """Write current policies, quarantined rows and the load summary to a new folder; return the first."""
+    return curate_policy_years_job(spark, root, run_folder(spark, "policy-years"))
+
+
 def prepared_policies(current: DataFrame) -> DataFrame:
     """Current rows with ClaimNb capped at 4 and Exposure capped at 1."""
     return current.withColumn("ClaimNb", cap_upper("ClaimNb", 4).cast("int")) \

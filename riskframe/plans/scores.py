@@ -21,6 +21,7 @@ from riskframe.functions.columns import poisson_unit_deviance, xlogy_over
 from riskframe.functions.distributions import t_two_sided_udf
 from riskframe.operators.ordered import exact_quantiles, running_sums
 from riskframe.plans.policies import CURRENT_POLICIES_SQL, curate_policy_years, prepared_policies
+from riskframe.session import run_folder
 from riskframe.sources import read_table
 
 Z_975 = 1.959964  # two-sided 95% normal quantile
@@ -193,6 +194,11 @@ def compare_models_report_job(spark: SparkSession, root: str, out_dir: str) -> D
     return spark.read.parquet(f"{out_dir}/model_comparison")
 
 
+def publish_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Write the comparison of all scored models to a new folder and return it."""
+    return compare_models_report_job(spark, root, run_folder(spark, "model-comparison"))
+
+
 def lorenz_cap_of(scored: DataFrame, points: int = 100) -> DataFrame:
     ranked = running_sums(scored.select("model", "IDpol", "mu", "y"), ["model"],
                           [F.desc("mu"), F.asc("IDpol")], ["mu", "y"])
@@ -402,7 +408,7 @@ def quantile_bands_of(scores: DataFrame, deciles: int = 10) -> DataFrame:
     band = F.greatest(F.lit(1), F.size(F.filter("_edges", lambda e: e < F.col("pred_freq"))))
     j = j.withColumn("band", band.cast("int"))
     mid = (F.element_at("_edges", F.col("band"))
-           + F.coalesce(F.element_at("_edges", F.col("band") + 1),
+           + F.coalesce(F.try_element_at("_edges", F.col("band") + 1),
                         F.element_at("_edges", F.col("band")))) / 2.0
     return j.select("model", "IDpol", "band", mid.alias("band_mid"))
 

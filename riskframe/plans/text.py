@@ -12,7 +12,6 @@ per-task limit before one merge.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -373,60 +372,15 @@ def severity_labels(curated: DataFrame, seed: int = 0, test_share: float = 0.2)
         F.when(hash_unit(seed, "SCASEID") < test_share, "test").otherwise("train").alias("split"))
 
 
-PENALTIES = (1.0, 0.1, 0.01)
+#: Ridge penalty of the severity classifier; TF-IDF vectors have length one.
+PENALTY = 0.01
 
 
-class PriorModel:
-    """The class-prior classifier: every case gets the training share of severe cases."""
-
-    def __init__(self, rate: float):
-        self.rate = rate
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("probability", F.array(F.lit(1.0 - self.rate), F.lit(self.rate)))
-
-
-def _log_loss(scored: DataFrame) -> float:
-    p = F.least(F.greatest(F.col("_p"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    ll = -(F.col("label") * F.ln(p) + (1 - F.col("label")) * F.ln(1 - p))
-    return scored.agg(F.avg(ll)).first()[0]
-
-
-def _probability(df: DataFrame) -> Column:
-    return vector_to_array("probability")[1] if dict(df.dtypes)["probability"] != \
-        "array<double>" else F.col("probability")[1]
-
-
-def select_classifier(train: DataFrame, seed: int = 0, penalties=PENALTIES,
-                      validation_share: float = 0.25):
-    """Pick the class prior or a ridge logistic model by validation log loss, then refit.
-
-    A slice of the training cases (by hash of SCASEID) is held out; each
-    candidate is fitted on the rest and scored on it.  When the narratives
-    carry no signal the prior wins, and the classifier does not rank noise.
-    """
-    held = hash_unit(f"{seed}:validation", "SCASEID") < validation_share
-    fit_rows, val_rows = train.filter(~held), train.filter(held)
-
-    def prior(rows):
-        return PriorModel(rows.agg(F.avg("label")).first()[0] or 0.0)
-
-    def ridge(rows, reg):
-        return LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                                  elasticNetParam=0.0, standardization=False, maxIter=100,
-                                  tol=1e-6).fit(rows)
-
-    candidates = [("prior", None)] + [("ridge", r) for r in penalties]
-    best, best_loss = candidates[0], math.inf
-    if val_rows.limit(1).count() and fit_rows.select("label").distinct().count() == 2:
-        for kind, reg in candidates:
-            model = prior(fit_rows) if kind == "prior" else ridge(fit_rows, reg)
-            out = model.transform(val_rows)
-            loss = _log_loss(out.withColumn("_p", _probability(out)))
-            if loss < best_loss - 1e-12:
-                best, best_loss = (kind, reg), loss
-    kind, reg = best
-    return prior(train) if kind == "prior" else ridge(train, reg)
+def fit_classifier(train: DataFrame, penalty: float = PENALTY):
+    """Ridge logistic model of severity on the TF-IDF features of all training cases."""
+    return LogisticRegression(featuresCol="features", labelCol="label", regParam=penalty,
+                              elasticNetParam=0.0, standardization=False, maxIter=100,
+                              tol=1e-6).fit(train)
 
 
 def fit_language_model(cleaned: DataFrame, labels: DataFrame, column: str):
@@ -434,13 +388,13 @@ def fit_language_model(cleaned: DataFrame, labels: DataFrame, column: str):
     docs = term_docs(cleaned, column).join(labels, "SCASEID")
     featurizer = TfidfFeaturizer(term_dictionary(docs))
     rows = featurizer.transform(docs).persist()
-    model = select_classifier(rows.filter(F.col("split") == "train"))
+    model = fit_classifier(rows.filter(F.col("split") == "train"))
     return featurizer, model, rows
 
 
 def scored_probability(model, rows: DataFrame) -> DataFrame:
     out = model.transform(rows)
-    return out.withColumn("p", _probability(out))
+    return out.withColumn("p", vector_to_array("probability")[1])
 
 
 def text_classifier_of(cleaned: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming upkeep of the curated policy table.
 
-The load file is read as a stream with its declared schema; progress is kept
+The load table, one file or a folder of them, is read as a stream with its declared schema; progress is kept
 in a checkpoint folder, so a restarted query resumes where it stopped.  Every
 micro-batch is merged into the keyed target by
 :func:`riskframe.plans.loads.apply_batch` inside ``foreachBatch``; the merge is
@@ -22,9 +22,12 @@ STREAM_COLUMNS = ["IDpol", "ClaimNb", "Exposure", "Region", "loaded_at"]
 def stream_policy_loads_job(spark: SparkSession, root: str, out_dir: str,
                             files_per_batch: int = 1) -> DataFrame:
     """Consume the load file as a stream, upserting each micro-batch, and return the target."""
-    stream = spark.readStream.schema(SCHEMAS["policy_years"]) \
-        .option("pathGlobFilter", "policy_years.parquet") \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(root)
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/policy_years.parquet")
+    files = spark.readStream.schema(SCHEMAS["policy_years"]).option("maxFilesPerTrigger", files_per_batch)
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        stream = files.parquet(f"{root}/policy_years.parquet")
+    else:  # streams read folders, so a single file is picked from the one around it
+        stream = files.option("pathGlobFilter", "policy_years.parquet").parquet(root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch.sparkSession, out_dir, f"micro-{batch_id:09d}", batch.dropDuplicates())

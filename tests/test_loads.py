@@ -47,3 +47,12 @@ def test_upsert_matches_sql(spark, root_odd):
     from riskframe.plans.policies import CURRENT_LOADS_SQL
     from tests.oracle import check_query
     check_query(spark, root_odd, L.upsert_policy_loads, CURRENT_LOADS_SQL, ["IDpol"])
+
+
+def test_stream_reads_a_table_written_as_several_files(spark, root_tiny, tmp_path):
+    from riskframe.streaming import policy_loads
+    whole = spark.read.parquet(f"{root_tiny}/policy_years.parquet")
+    whole.repartition(4).write.parquet(f"{tmp_path}/policy_years.parquet")
+    parts = policy_loads.stream_policy_loads_job(spark, str(tmp_path), f"{tmp_path}/parts")
+    single = policy_loads.stream_policy_loads_job(spark, root_tiny, f"{tmp_path}/single")
+    assert parts.exceptAll(single).isEmpty() and single.exceptAll(parts).isEmpty() and not single.isEmpty()

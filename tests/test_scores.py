@@ -119,3 +119,17 @@ def test_bias_p_values_are_consistent(spark, root_small):
         assert math.isclose(r.p_value, t_two_sided(t, r.n - 1), rel_tol=1e-9)
     cb = S.conditional_bias(spark, root_small)
     assert cb.filter(F.col("by") == "pred_decile").select("level").distinct().count() == 10
+
+
+def test_tails_agree_with_closed_forms():
+    for t in (0.1, 1.0, 4.0, 30.0):
+        assert math.isclose(t_two_sided(t, 1), 1 - 2 * math.atan(t) / math.pi, rel_tol=1e-9)
+        assert math.isclose(t_two_sided(t, 2), 1 - t / math.sqrt(2 + t * t), rel_tol=1e-8)
+    assert math.isclose(t_two_sided(1.96, 1e8), math.erfc(1.96 / math.sqrt(2)), rel_tol=1e-6)
+    assert math.isclose(chi2_upper(7.0, 2), math.exp(-3.5), rel_tol=1e-12)
+    assert math.isclose(chi2_upper(5.0, 3), math.erfc(math.sqrt(2.5)) + math.sqrt(10 / math.pi) * math.exp(-2.5), rel_tol=1e-12)
+
+
+def test_one_distinct_score_is_one_band(spark):
+    rows = spark.createDataFrame([(i, "m", 0.1) for i in range(5)], "IDpol long, model string, pred_freq double")
+    assert {(r["band"], r["band_mid"]) for r in S.quantile_bands_of(rows).collect()} == {(1, 0.1)}
