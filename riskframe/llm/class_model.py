@@ -130,11 +130,23 @@ class ClassModel:
     counts: DataFrame
 
 
+def collected(table: DataFrame) -> np.ndarray:
+    """All rows of a bounded table of whole numbers, sent to the driver as packed bytes."""
+    def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"data": [frame.to_numpy(np.int64).tobytes()]})
+
+    parts = [np.frombuffer(r["data"], np.int64) for r in table.mapInPandas(packed, "data binary").collect()]
+    return np.concatenate([np.zeros(0, np.int64), *parts]).reshape(-1, len(table.columns))
+
+
 def most_frequent(counts: DataFrame, most: int = HELD_COUNTS) -> pd.DataFrame:
     """Words from the lowest count at which no more than ``most`` words remain."""
-    sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    sizes = pd.DataFrame(collected(counts.groupBy("n").count()), columns=["n", "count"])
+    sizes = sizes.sort_values("n", ascending=False)
     fits = sizes["n"][sizes["count"].cumsum() <= most]
-    return counts.where(F.col("n") >= int(fits.min())).toPandas() if len(fits) else counts.limit(0).toPandas()
+    words = counts.where(F.col("n") >= int(fits.min())) if len(fits) else counts.limit(0)
+    return pd.DataFrame(collected(words), columns=counts.columns)
 
 
 def train(texts: DataFrame, text_column: str = "text") -> ClassModel:
@@ -158,10 +170,11 @@ def train(texts: DataFrame, text_column: str = "text") -> ClassModel:
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
-    cells = column.mapInPandas(paired, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = column.mapInPandas(paired, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     pairs = np.zeros(UNITS * UNITS)
-    pairs[cells["cell"]] = cells["n"]
-    del cells
+    places, sums = collected(cells).T
+    pairs[places] = sums
+    del places, sums
     pairs = pairs.reshape(UNITS, UNITS)
     group = exchange(pairs)
 
