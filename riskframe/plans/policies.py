@@ -99,8 +99,11 @@ def area_code(c="Area") -> F.Column:
     return F.try_element_at(m, F.col(c))
 
 
-def frequency_features_of(current: DataFrame) -> DataFrame:
-    """Capped, banded and coded rating factors; a null input nulls only its derived column."""
+def frequency_features_of(current: DataFrame, *keep: str) -> DataFrame:
+    """Capped, banded and coded rating factors; a null input nulls only its derived column.
+
+    Columns named in ``keep`` are passed on as they are.
+    """
     gas = F.lower(F.trim(F.col("VehGas")))
     return current.select(
         "IDpol",
@@ -113,6 +116,7 @@ def frequency_features_of(current: DataFrame) -> DataFrame:
         safe_ln("Density").alias("LogDensity"),
         area_code().alias("AreaCode"),
         F.when(gas == "regular", 0).when(gas == "diesel", 1).alias("VehGasCode"),
+        *keep,
     )
 
 
