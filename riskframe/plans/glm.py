@@ -29,6 +29,7 @@ from riskframe.functions.columns import (
     band_right_closed, cap_upper, log_factorial, poisson_unit_deviance, safe_ln,
 )
 from riskframe.functions.distributions import chi2_upper
+from riskframe.operators.splits import hash_split
 from riskframe.plans.policies import (
     AREA_CODES, DRIV_AGE_EDGES, VEH_AGE_EDGES, area_code, curate_policy_years,
 )
@@ -70,8 +71,7 @@ def glm_rows_of(current: DataFrame, seed: int = 0) -> DataFrame:
 
     Rows with a null design term or without exposure are left out.
     """
-    split = random_split_of(current, seed)
-    rows = current.join(split, "IDpol").select(
+    rows = hash_split(current, ["IDpol"], seed, 0.1).select(
         "IDpol", cap_upper("ClaimNb", 4).cast("int").alias("ClaimNb"),
         cap_upper("Exposure", 1.0).alias("Exposure"), "split",
         *[f for f in RAW_FACTORS if f not in TERMS],
