@@ -473,3 +473,28 @@ def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
     fit = lr.fit(train)
     return fit.transform(rows).select("car_id", "split",
                                       vector_to_array("probability")[1].alias("p"))
+
+
+def glm_coefficients_of(rows: DataFrame, model: PoissonGLM) -> DataFrame:
+    """One row per coefficient; ``level`` is null for the intercept and for factors used as numbers.
+
+    A level without training claims has no finite estimate, so its figures are null.
+    """
+    train = rows.filter(F.col("split") == "train")
+    aic = row_fit_statistics(train, model)["aic"]
+    design = model.columns()
+    claims = train.agg(F.sum("ClaimNb").alias("all"), *[
+        F.sum(F.when(F.col(term) == F.lit(level), F.col("ClaimNb"))).alias(f"c{i}")
+        for i, (_, term, level) in enumerate(design) if level is not None]).first().asDict()
+    found = [("(intercept)", None, claims["all"])]
+    found += [(term, None if level is None else str(level), claims.get(f"c{i}", claims["all"]))
+              for i, (_, term, level) in enumerate(design)]
+    data = [(term, level, *((float(b), float(se), float(b / se)) if n else (None, None, None)), aic)
+            for (term, level, n), b, se in zip(found, model.coef, model.se)]
+    return rows.sparkSession.createDataFrame(
+        data, "factor string, level string, estimate double, se double, z double, aic double")
+
+
+def glm_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficient table of the frequency GLM."""
+    return glm_coefficients_of(*fitted_frequency_glm(spark, root))

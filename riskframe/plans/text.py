@@ -412,6 +412,39 @@ def text_classifier(spark: SparkSession, root: str) -> DataFrame:
     return text_classifier_of(clean_text_of(curated), severity_labels(curated))
 
 
+def classification_report_of(scored: DataFrame) -> DataFrame:
+    """Per language and class: precision, recall and F1, beside the language's overall scores.
+
+    ``scored`` holds ``language``, the true ``label`` (0 or 1) and ``p``, the
+    probability of class 1.  A ratio without cases is 0.
+    """
+    def share(part, whole):
+        return F.when(whole > 0, part / whole).otherwise(0.0)
+
+    hit = (F.col("p") > 0.5).cast("int")
+    own = F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p"))
+    sums = scored.groupBy("language").agg(
+        F.avg((hit == F.col("label")).cast("double")).alias("accuracy"), F.avg(-F.ln(own)).alias("log_loss"),
+        F.avg(2 * (1 - own) ** 2).alias("brier"),
+        F.array(*[F.struct(F.lit(k).alias("class"), F.count_if(F.col("label") == k).alias("support"),
+                           F.count_if(hit == k).alias("predicted"),
+                           F.count_if((hit == k) & (F.col("label") == k)).alias("correct"))
+                  for k in (0, 1)]).alias("classes"))
+    precision = share(F.col("correct"), F.col("predicted"))
+    recall = share(F.col("correct"), F.col("support"))
+    return sums.select("*", F.inline("classes")).select(
+        "language", "class", "support", "predicted", precision.alias("precision"), recall.alias("recall"),
+        share(2 * precision * recall, precision + recall).alias("f1"), "accuracy", "log_loss", "brier")
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well the severity classifier does on held-out narratives, by language and class."""
+    curated = curated_reports(spark, root)
+    labels = severity_labels(curated)
+    scored = text_classifier_of(clean_text_of(curated), labels).filter(F.col("split") == "test")
+    return classification_report_of(scored.join(labels.select("SCASEID", "label"), "SCASEID"))
+
+
 def test_auc(scored: DataFrame) -> DataFrame:
     """Per language: training and test case counts and the test AUC with ties half."""
     counts = scored.groupBy("language").agg(

@@ -132,3 +132,20 @@ def test_price_portfolio_keeps_groups_whole(spark, root_small):
     share = (scored.split == "test").mean()
     assert abs(share - 0.1) < 0.02
     assert scored.IDpol.is_unique and (scored.mu > 0).all()
+
+
+def test_coefficient_table_reproduces_the_scores(spark, root_small):
+    rows, model = G.fitted_frequency_glm(spark, root_small)
+    table = G.glm_coefficients_of(rows, model).toPandas()
+    assert not table.duplicated(["factor", "level"]).any()
+    effect = {(r.factor, r.level if isinstance(r.level, str) else None): r.estimate for r in table.itertuples()}
+    unknown = {key for key, b in effect.items() if b != b}
+    for r in rows.join(G.score(rows, model).select("IDpol", "mu"), "IDpol").orderBy("IDpol").limit(50).collect():
+        log_rate, known = effect["(intercept)", None], True
+        for term in G.TERMS:
+            if (term, None) in effect:
+                log_rate += effect[term, None] * r[term]
+            else:
+                known &= (term, str(r[term])) not in unknown
+                log_rate += effect.get((term, str(r[term])), 0.0)
+        assert not known or math.isclose(r["Exposure"] * math.exp(log_rate), r["mu"], rel_tol=1e-6)

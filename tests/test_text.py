@@ -113,3 +113,15 @@ def test_topic_clusters_cover_every_case_with_few_outliers(spark, root_small):
     assert sorted(got.SCASEID) == sorted(r.SCASEID for r in cleaned.select("SCASEID").collect())
     assert (got.topic == -1).mean() <= 0.15
     assert (got.distance >= 0).all()
+
+
+def test_classification_report_by_hand(spark):
+    scored = spark.createDataFrame(
+        [("en", 1, 0.9), ("en", 1, 0.4), ("en", 0, 0.5), ("en", 0, 0.8), ("de", 0, 0.2)],
+        "language string, label int, p double")
+    got = {(r["language"], r["class"]): r for r in T.classification_report_of(scored).collect()}
+    one = got["en", 1]
+    assert (one.support, one.predicted, one.precision, one.recall, one.f1) == (2, 2, 0.5, 0.5, 0.5)
+    assert one.accuracy == 0.5 and abs(one.brier - 2 * (0.01 + 0.36 + 0.25 + 0.64) / 4) < 1e-12
+    empty = got["de", 1]
+    assert (empty.support, empty.predicted, empty.precision, empty.recall, empty.f1) == (0, 0, 0.0, 0.0, 0.0)
