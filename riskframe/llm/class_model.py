@@ -1,7 +1,9 @@
 """Score texts with a class-based bigram language model.
 
 Exchange clustering puts words into classes so that a word's class tells as
-much as possible about the next word's.  A text's probability is the product
+much as possible about the next word's.  The most frequent words are exchanged
+one after another; then every other word moves, in parallel, to the class that
+its neighbours' classes make most likely.  A text's probability is the product
 of class transitions and of each word's share of its class.
 """
 
@@ -12,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +22,19 @@ from riskframe.llm.words import WordBlock, blocks, split_words
 from riskframe.session import run_folder
 
 CLASSES = 48
-#: Words that are clustered one by one; all others are clustered by their last two bytes.
+#: Words that are exchanged one by one; all others start in the class of their last two bytes.
 OWN_UNITS = 1536
 ENDINGS = 511
 UNITS = OWN_UNITS + ENDINGS + 1
 END = UNITS - 1  # what closes a text
-#: Most frequent words whose counts every task holds; counts of the rest are joined.
+#: Most frequent words whose counts and classes every task holds; those of the rest are joined.
 HELD_COUNTS = 400_000
+#: Parallel moves of all words that are not exchanged.
+SWEEPS = 2
+#: Stands for the class of a word that a task does not hold.
+OPEN = 127
+#: Words of a task whose neighbours are summed before they are sent.
+SUMMED_WORDS = 400_000
 
 
 def ending(block: WordBlock) -> np.ndarray:
@@ -44,10 +53,10 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, first, counts = np.unique(block.hash, return_index=True, return_counts=True)
         held.append(pd.DataFrame({"word": hashes.view(np.int64), "ending": ending(block)[first], "n": counts}))
         rows += len(hashes)
-        if rows > 2_000_000:
+        if rows > 800_000:
             held = [pd.concat(held).groupby("word", as_index=False).agg({"ending": "first", "n": "sum"})]
             rows = len(held[0])
-            if rows > 1_000_000:
+            if rows > 400_000:
                 yield held.pop()
                 rows = 0
     if held:
@@ -62,10 +71,9 @@ def word_units(block: WordBlock, own: np.ndarray) -> np.ndarray:
     return np.where(known, place, OWN_UNITS + ending(block))
 
 
-def transitions(block: WordBlock, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Units and their predecessors with an end after every text, and where each text begins."""
-    closed = np.insert(units, block.first[1:], END)
-    return np.concatenate([[END], closed[:-1]]), closed, block.first + np.arange(len(block.first))
+def closed(block: WordBlock, values: np.ndarray, end: int) -> np.ndarray:
+    """One value per word with ``end`` before the first text and after every text."""
+    return np.concatenate([[end], np.insert(values, block.first[1:], end)])
 
 
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6) -> np.ndarray:
@@ -114,20 +122,38 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-300))
 
 
+@dataclass
+class Classes:
+    """Class of every word: at hand for the most frequent ones, in a table for all."""
+
+    own: np.ndarray  # hashes of the exchanged words, in order
+    group: np.ndarray  # class of each unit, where words start and unseen words stay
+    held: np.ndarray  # hashes of the most frequent words, in order, and their classes
+    held_group: np.ndarray
+    table: DataFrame  # word, n, class
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """Class of each word, or ``OPEN`` where only the table has it."""
+        place = np.minimum(np.searchsorted(self.held, words), max(len(self.held) - 1, 0))
+        if not len(self.held):
+            return np.full(len(words), OPEN)
+        return np.where(self.held[place] == words, self.held_group[place].astype(np.int64), OPEN)
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"table": None}  # tasks cannot use tables
+
+
 @dataclass
 class ClassModel:
-    """Everything a task needs, of bounded size, and the table of all word counts."""
+    """Everything a task needs, of bounded size, and the table of all words."""
 
-    own: np.ndarray  # hashes of the units of one word, in order
-    group: np.ndarray
+    classes: Classes
     move: np.ndarray  # log10 probability of a class after another
     share: np.ndarray  # log10 of what a word's count + 1 is divided by, per class
-    held: np.ndarray  # hashes of the most frequent words, in order, and their counts
     held_counts: np.ndarray
     tokens: int
     types: int
     texts: int
-    counts: DataFrame
 
 
 def collected(table: DataFrame) -> np.ndarray:
@@ -149,15 +175,162 @@ def most_frequent(counts: DataFrame, most: int = HELD_COUNTS) -> pd.DataFrame:
     return pd.DataFrame(collected(words), columns=counts.columns)
 
 
-def train(texts: DataFrame, text_column: str = "text") -> ClassModel:
-    """Count words and unit pairs over all of ``texts`` and cluster the units."""
+def open_words(block: WordBlock, classes: Classes, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that a task does not hold, and what is known there.
+
+    One number packs the place, the classes before and after, and the class in
+    which the word starts.
+    """
+    around = closed(block, groups, CLASSES - 1)
+    rest = np.flatnonzero(groups == OPEN)
+    at = rest + block.text[rest] + 1
+    start = classes.group[word_units(block, classes.own)[rest]]
+    return rest, ((at * 128 + around[at - 1]) * 128 + around[at + 1]) * 128 + start
+
+
+def settled(rows: DataFrame, table: DataFrame, *keep: str) -> DataFrame:
+    """Look up the ``rest`` words of each row: their packed places with their classes, in order, and their counts."""
+    known = table.select("word", "n", "class")
+    spread = rows.select("row", *keep, F.explode_outer(F.arrays_zip("rest", "spots")).alias("x"))
+    return (spread.select("row", *keep, F.col("x.rest").alias("word"), F.col("x.spots").alias("spot"))
+            .join(known, "word", "left").groupBy("row")
+            .agg(*(F.first(c).alias(c) for c in keep), F.count("n").alias("n_rare"),
+                 F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0)).alias("rare_logs"),
+                 F.array_sort(F.collect_list(F.col("spot") * 128 + F.coalesce("class", F.col("spot") % 128)))
+                 .alias("spots")))
+
+
+def open_steps(spots: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row and class of each looked-up word, the class before it, and the class after it unless that follows."""
+    sizes = spots.str.len().to_numpy(np.int64)
+    flat = np.concatenate([np.zeros(0, np.int64), *spots]).astype(np.int64)
+    group, after, before = flat % 128, flat >> 14 & 127, flat >> 21 & 127
+    before = np.where(before == OPEN, np.roll(group, 1), before)
+    return np.repeat(np.arange(len(spots)), sizes), group, before, after
+
+
+def class_pairs(column: DataFrame, classes: Classes) -> np.ndarray:
+    """How often each class follows another in all texts."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(128 * 128, np.int64)
+        for part in blocks(frames):
+            block = split_words(part["text"].tolist())
+            words = block.hash.view(np.int64)
+            groups = classes.of(words)
+            around = closed(block, groups, CLASSES - 1)
+            total += np.bincount(around[:-1] * 128 + around[1:], minlength=128 * 128)
+            places, spots = open_words(block, classes, groups)
+            cuts = np.searchsorted(places, block.first[1:-1])
+            out = pd.DataFrame({"rest": np.split(words[places], cuts), "spots": np.split(spots, cuts), "total": None})
+            yield out[out["rest"].str.len() > 0]
+        yield pd.DataFrame({"rest": [[]], "spots": [[]], "total": [total.tobytes()]})
+
+    def summed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(128 * 128, np.int64)
+        for frame in frames:
+            _, group, before, after = open_steps(frame["spots"])
+            total += np.bincount(before * 128 + group, minlength=128 * 128)
+            total += np.bincount(group * 128 + after, minlength=128 * 128)
+            for held in frame["total"].dropna():
+                total += np.frombuffer(held, np.int64)
+        inner = total.reshape(128, 128)[:CLASSES, :CLASSES].ravel()
+        yield pd.DataFrame({"cell": np.flatnonzero(inner), "n": inner[inner > 0]})
+
+    rows = (column.mapInPandas(run, "rest array<long>, spots array<long>, total binary")
+            .withColumn("row", F.monotonically_increasing_id()))
+    found = settled(rows, classes.table, "total").select("spots", "total").mapInPandas(summed, "cell long, n long")
+    pairs = np.zeros(CLASSES * CLASSES)
+    places, sums = collected(found.groupBy("cell").agg(F.sum("n").alias("n"))).T
+    pairs[places] = sums
+    return pairs.reshape(CLASSES, CLASSES)
+
+
+def neighbours(column: DataFrame, classes: Classes) -> DataFrame:
+    """For every word that is not exchanged, how often each class stands before and after it.
+
+    An entry of ``cells`` is a count times 128 plus the class, or plus
+    ``CLASSES`` and the class for what comes after.
+    """
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        word, look, cell = np.concatenate(held, axis=1)
+        order = np.argsort((word + 31 * look) & -128 | cell & 127)  # equal triples meet; all else is compared
+        word, look, cell = word[order], look[order], cell[order]
+        hidden = cell >= 128
+        row = np.append(True, (word[1:] != word[:-1]) | (look[1:] != look[:-1]) | (hidden[1:] != hidden[:-1]))
+        first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]) | row)
+        entries = np.diff(np.append(first, len(cell))) * 128 + cell[first] % 128
+        heads = np.flatnonzero(row)
+        lists = pa.ListArray.from_arrays(np.append(np.searchsorted(first, heads), len(first)).astype(np.int32),
+                                         entries.astype(np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(word[heads]), pa.array(look[heads]), pa.array(hidden[heads]), lists],
+                                          ["word", "look", "open", "cells"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in blocks(batch.to_pandas() for batch in batches):
+            block = split_words(part["text"].tolist())
+            words = block.hash.view(np.int64)
+            groups = closed(block, classes.of(words), CLASSES - 1)
+            around = closed(block, words, 0)
+            at = np.flatnonzero(word_units(block, classes.own) >= OWN_UNITS)
+            at += block.text[at] + 1
+            for side, other in ((0, at - 1), (CLASSES, at + 1)):
+                hidden = groups[other] == OPEN
+                held.append(np.stack([around[at], np.where(hidden, around[other], around[at]),
+                                      side + np.where(hidden, 128, groups[other])]))
+            size += len(at)
+            if size > SUMMED_WORDS:
+                yield summed(held)
+                held, size = [], 0
+        if size:
+            yield summed(held)
+
+    rows = column.mapInArrow(run, "word long, look long, open boolean, cells array<int>")
+    looked = rows.join(classes.table.select(F.col("word").alias("look"), "class"), "look")
+    cells = F.when(F.col("open"), F.transform("cells", lambda x: x + F.col("class"))).otherwise(F.col("cells"))
+    return looked.select("word", cells.alias("cells")).groupBy("word").agg(F.flatten(F.collect_list("cells")).alias("cells"))
+
+
+def moved(column: DataFrame, classes: Classes, pairs: np.ndarray, exchanged: DataFrame, least: int) -> Classes:
+    """Put every word that is not exchanged into the class that is most likely between its neighbours."""
+    table = pairs + 0.1
+    inner = CLASSES - 1
+    size = np.log(table.sum(0)) + np.log(table.sum(1))
+    gain = np.concatenate([np.log(table) - size, np.log(table.T)])[:, :inner]
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column("cells")
+            flat = cells.flatten().to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(batch)), np.diff(cells.offsets.to_numpy()))
+            counts = np.bincount(row * 2 * CLASSES + flat % 128, flat >> 7, len(batch) * 2 * CLASSES)
+            counts = counts.reshape(-1, 2 * CLASSES)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), pa.array(counts[:, :CLASSES].sum(1).astype(np.int64)),
+                 pa.array((counts @ gain).argmax(1))], ["word", "n", "class"])
+
+    folder = run_folder(column.sparkSession, "word-classes")
+    (neighbours(column, classes).mapInArrow(best, "word long, n long, class long")
+     .union(exchanged).write.parquet(folder))
+    return placed(classes.own, classes.group, column.sparkSession.read.parquet(folder), least)
+
+
+def placed(own: np.ndarray, group: np.ndarray, table: DataFrame, least: int) -> Classes:
+    """Classes with those of all words at hand that occur ``least`` times."""
+    held = collected(table.where(F.col("n") >= least).select("word", "class"))
+    held = held[held[:, 0].argsort()]
+    return Classes(own, group, held[:, 0].copy(), held[:, 1].astype(np.int8), table)
+
+
+def train(texts: DataFrame, text_column: str = "text", most: int = HELD_COUNTS) -> ClassModel:
+    """Count words over all of ``texts`` and put each into a class; tasks hold ``most`` words at once."""
     spark = texts.sparkSession
     column = texts.select(texts[text_column].alias("text"))
     folder = run_folder(spark, "word-counts")
     (column.mapInPandas(_counted, "word long, ending long, n long")
      .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).write.parquet(folder))
     counts = spark.read.parquet(folder)
-    frequent = most_frequent(counts)
+    frequent = most_frequent(counts, max(most, OWN_UNITS))
     top = frequent.sort_values(["n", "word"], ascending=[False, True]).head(OWN_UNITS).sort_values("word")
     own = top["word"].to_numpy(np.int64)
 
@@ -165,8 +338,8 @@ def train(texts: DataFrame, text_column: str = "text") -> ClassModel:
         total = np.zeros(UNITS * UNITS, np.int64)
         for part in blocks(frames):
             block = split_words(part["text"].tolist())
-            before, after, _ = transitions(block, word_units(block, own))
-            total += np.bincount(before * UNITS + after, minlength=UNITS * UNITS)
+            units = closed(block, word_units(block, own), END)
+            total += np.bincount(units[:-1] * UNITS + units[1:], minlength=UNITS * UNITS)
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "n": total[cells]})
 
@@ -177,61 +350,85 @@ def train(texts: DataFrame, text_column: str = "text") -> ClassModel:
     del places, sums
     pairs = pairs.reshape(UNITS, UNITS)
     group = exchange(pairs)
-
-    types = np.zeros(UNITS)
-    for row in counts.groupBy("ending").count().collect():
-        types[OWN_UNITS + row["ending"]] = row["count"]
-    np.subtract.at(types, OWN_UNITS + top["ending"].to_numpy(np.int64), 1)
-    types[:len(own)] = 1
     member = np.eye(CLASSES)[group]
-    table = member.T @ pairs @ member + 0.1
-    share = np.log10(pairs.sum(0) @ member + types @ member + 1)
+    table = member.T @ pairs @ member
+    del pairs, member
+
+    def started(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            words = frame["word"].to_numpy(np.int64)
+            place = np.minimum(np.searchsorted(own, words), max(len(own) - 1, 0))
+            known = own[place] == words if len(own) else np.zeros(len(words), bool)
+            units = np.where(known, place, OWN_UNITS + frame["ending"])
+            yield pd.DataFrame({"word": words, "n": frame["n"], "class": group[units]})
+
+    least = int(frequent["n"].min()) if len(frequent) else 1 << 62
+    classes = placed(own, group, counts.mapInPandas(started, "word long, n long, class long"), least)
+    exchanged = spark.createDataFrame(
+        pd.DataFrame({"word": own, "n": top["n"].to_numpy(np.int64), "class": group[:len(own)]}),
+        "word long, n long, class long")
+    for _ in range(SWEEPS if counts.count() > len(own) else 0):
+        classes = moved(column, classes, table, exchanged, least)
+        table = class_pairs(column, classes)
+
+    sizes, types = table.sum(0), np.zeros(CLASSES)
+    for row in classes.table.groupBy("class").count().collect():
+        types[row["class"]] = row["count"]
+    ends = int(sizes[-1])
     held = frequent.sort_values("word")
-    ends = int(pairs[:, END].sum())
-    return ClassModel(own, group, np.log10(table / table.sum(1, keepdims=True)), share,
-                      held["word"].to_numpy(np.int64), held["n"].to_numpy(np.int64),
-                      int(pairs.sum()), int(types.sum()) + (ends > 0), ends, counts)
+    smooth = table + 0.1
+    return ClassModel(classes, np.log10(smooth / smooth.sum(1, keepdims=True)), np.log10(sizes + types + 1),
+                      held["n"].to_numpy(np.int64), int(sizes.sum()), int(types.sum()) + (ends > 0), ends)
 
 
 def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """log10 probabilities of every row of ``docs`` under the class model and under single-word counts.
 
-    A word that training did not see counts as one more word of its class.
-    Counts of frequent words are at hand in each task; the few other words are
-    joined with the table of all counts.  Null and empty texts consist of their
-    end; null ids and repeated rows are scored each.
+    A word that training did not see counts as one more word of its ending's
+    class.  Counts and classes of frequent words are at hand in each task; the
+    few other words are joined with the table of all words.  Null and empty
+    texts consist of their end; null ids and repeated rows are scored each.
     """
-    own, group, move, share = model.own, model.group, model.move, model.share
-    held, held_counts, texts = model.held, np.log10(model.held_counts + 1), model.texts
+    classes, move, share = model.classes, np.pad(model.move, (0, 128 - CLASSES)), np.pad(model.share, (0, 128 - CLASSES))
+    held_counts, texts = np.log10(model.held_counts + 1), model.texts
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in blocks(frames):
             block = split_words(part["text"].tolist())
-            before, after, begin = transitions(block, word_units(block, own))
-            steps = np.concatenate([[0], np.cumsum(move[group[before], group[after]])])
             words, first = block.hash.view(np.int64), block.first
-            place = np.minimum(np.searchsorted(held, words), max(len(held) - 1, 0))
-            known = held[place] == words if len(held) else np.zeros(len(words), bool)
-            logs = np.concatenate([[0], np.cumsum(np.where(known, held_counts[place], 0) if len(held) else known)])
-            under = np.concatenate([[0], np.cumsum(share[group[word_units(block, own)]])])
+            groups = classes.of(words)
+            known = groups != OPEN
+            around = closed(block, groups, CLASSES - 1)
+            begin = first + np.arange(len(first))
+            steps = np.concatenate([[0], np.cumsum(move[around[:-1], around[1:]])])
+            logs = np.zeros(len(words))
+            logs[known] = held_counts[np.searchsorted(classes.held, words[known])]
+            logs = np.concatenate([[0], np.cumsum(logs)])
+            under = np.concatenate([[0], np.cumsum(share[groups])])
             seen = np.concatenate([[0], np.cumsum(known)])
-            rest = np.flatnonzero(~known)
+            rest, spots = open_words(block, classes, groups)
             cuts = np.searchsorted(rest, first[1:-1])
             yield pd.DataFrame({
                 "id": part["id"], "held_out": part["held_out"], "n_tokens": np.diff(first) + 1,
                 "n_held": np.diff(seen[first]) + (texts > 0), "logs": np.diff(logs[first]),
-                "steps": np.diff(steps[begin]) - np.diff(under[first]), "rest": np.split(words[rest], cuts)})
+                "steps": np.diff(steps[begin]) - np.diff(under[first]),
+                "rest": np.split(words[rest], cuts), "spots": np.split(spots, cuts)})
+
+    def finished(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            row, group, before, after = open_steps(frame["spots"])
+            more = np.bincount(row, move[before, group] + move[group, after] - share[group], len(frame))
+            yield frame.drop(columns="spots").assign(steps=frame["steps"] + more)
 
     kind = docs.schema[id_column].dataType.simpleString()
     columns = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"),
                           held_out(docs[id_column]).alias("held_out"))
-    schema = f"id {kind}, held_out boolean, n_tokens long, n_held long, logs double, steps double, rest array<long>"
-    rows = columns.mapInPandas(run, schema).withColumn("row", F.monotonically_increasing_id())
-    rare = model.counts.select("word", "n")
-    found = (rows.withColumn("word", F.explode_outer("rest")).drop("rest").join(rare, "word", "left")
-             .groupBy("row").agg(*(F.first(c).alias(c) for c in ("id", "held_out", "n_tokens", "n_held", "logs", "steps")),
-                                 F.count("n").alias("n_rare"),
-                                 F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0)).alias("rare_logs")))
+    schema = f"id {kind}, held_out boolean, n_tokens long, n_held long, logs double, steps double"
+    rows = (columns.mapInPandas(run, f"{schema}, rest array<long>, spots array<long>")
+            .withColumn("row", F.monotonically_increasing_id()))
+    found = (settled(rows, model.classes.table, "id", "held_out", "n_tokens", "n_held", "logs", "steps").drop("row")
+             .select("id", "held_out", "n_tokens", "n_held", "logs", "steps", "n_rare", "rare_logs", "spots")
+             .mapInPandas(finished, f"{schema}, n_rare long, rare_logs double"))
     logs = F.col("logs") + F.col("rare_logs")
     end = float(np.log10(texts + 1))
     return found.select(
