@@ -2,7 +2,9 @@
 
 Strict patterns find the well-formed cases.  A linear-chain conditional random
 field over word shapes, trained from a small labelled table, adds the looser
-ones: phone numbers without a country code, cards with a mistyped digit.
+ones: phone numbers without a country code, cards with a mistyped digit.  Its
+tags tell the first word of an item from the others, so that neighbouring items
+stay apart.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ SENTENCES = [
     "card {card} expires soon", "pay with {card} now", "visa {card}", "the account {card} was charged",
     "the {card} of", "server {ip} is down", "from {ip} port", "host {ip}", "in {ip} and",
     "mail {email} for help", "write to {email} now", "contact {email}", "that {email} the",
+    "call {phone}, {phone} today", "phones {phone} {phone}", "{phone}; {phone}; {phone}", "{phone}, {phone}, {phone}, {phone}",
+    "cards {card}, {card} expire", "visa {card} {card}", "hosts {ip}, {ip}, {ip} are down", "from {ip} {ip} port",
+    "mail {email}, {email} now", "to {email} {email} {email}", "contact {email}, {phone}", "{phone} {email}",
     "in {year} we moved", "since {year} and {year} it grew", "about {count} people", "costs {price} each",
     "version {version} is out", "on {date} at {time}", "order {order} shipped", "page {count} of {count}",
     "see section {section} below", "scores {count} {count} {count} {count}", "follow {handle} online",
@@ -130,7 +135,8 @@ def features(text: str, chain: list[tuple[int, int]]) -> list[list[str]]:
     before = (text[max(0, chain[0][0] - 30):chain[0][0]].split() or ["^"])[-1].lower()
     out = []
     for i, shape in enumerate(shapes):
-        out.append([f"shape={shape}", f"digits={min(digits[i], 20)}", f"total={min(sum(digits), 24)}",
+        apart = text[chain[i - 1][1] - 1] in ",;" if i else False
+        out.append([f"shape={shape}", f"apart={apart}", f"digits={min(digits[i], 20)}", f"total={min(sum(digits), 24)}",
                     f"dots={shape.count('.')}", f"at={'@' in shape[1:]}",
                     f"last={shapes[i - 1] if i else before}",
                     f"next={shapes[i + 1] if i + 1 < len(shapes) else '$'}"])
@@ -163,15 +169,32 @@ def trained_field() -> ChainField:
     for text, spans in labelled_table():
         for chain in marked_chains(text):
             chains.append(features(text, chain))
-            tags.append([next((1 + KINDS.index(k) for k, s, e in spans if a < e and s < b), 0)
+            tags.append([next((1 + 2 * KINDS.index(k) + (s < a) for k, s, e in spans if a < e and s < b), 0)
                          for a, b in chain])
-    return ChainField(["other", *KINDS]).fit(chains, tags)
+    return ChainField(["other", *(f"{part} {kind}" for kind in KINDS for part in ("first", "further"))]).fit(chains, tags)
 
 
 #: Digits that a span of the field must hold to count.
 _DIGITS = {"email": (0, 99), "ip": (4, 12), "card": (13, 19), "phone": (7, 15)}
 
 
+def _items(text: str, words: list[tuple[int, int]], kind: str) -> list[tuple[tuple[int, int], tuple[int, int]]]:
+    """First and last word of each item: one item, or several of equal shape where one would hold too many digits.
+
+    Rows of numbers look like cards in a row, so those must also have valid check digits.
+    """
+    low, high = _DIGITS[kind]
+    digits = [sum(map(str.isdigit, text[a:b])) for a, b in words]
+    if sum(digits) > high:
+        for size in range(len(words) // 2, 0, -1):
+            pieces = range(0, len(words), size)
+            if (len(words) % size == 0 and low <= sum(digits[:size]) <= high
+                    and all(digits[p:p + size] == digits[:size] for p in pieces)
+                    and (kind != "card" or all(_passes_luhn(text[words[p][0]:words[p + size - 1][1]]) for p in pieces))):
+                return [(words[p], words[p + size - 1]) for p in pieces]
+    return [(words[0], words[-1])]
+
+
 def find_spans(texts: list[str], model: ChainField) -> list[tuple[list[Span], list[Span]]]:
     """For each text, the spans of the patterns, and these with the ones that the field adds."""
     base = [pattern_spans(t) for t in texts]
@@ -186,10 +209,11 @@ def find_spans(texts: list[str], model: ChainField) -> list[tuple[list[Span], li
         at = 0
         while at < len(tags):
             stop = at + 1
-            while stop < len(tags) and tags[stop] == tags[at]:
+            further = tags[at] + tags[at] % 2  # odd tags begin an item, the even one above continues it
+            while stop < len(tags) and tags[at] and tags[stop] == further:
                 stop += 1
-            if tags[at]:
-                kind, (start, end) = KINDS[tags[at] - 1], (chain[at][0], chain[stop - 1][1])
+            for first, last in _items(texts[i], chain[at:stop], KINDS[(tags[at] - 1) // 2]) if tags[at] else []:
+                kind, (start, end) = KINDS[(tags[at] - 1) // 2], (first[0], last[1])
                 while start < end and not (texts[i][start].isalnum() or texts[i][start] in "+("):
                     start += 1
                 while end > start and not texts[i][end - 1].isalnum():

@@ -38,6 +38,18 @@ def test_field_reaches_held_out_accuracy():
     assert right >= 0.9 * sum(len(got) for _, got in found)
 
 
+def test_neighbouring_items_stay_apart():
+    """All numbers and addresses are made up."""
+    lists = [["212-555-0143", "415-555-0188"], ["(212) 555-0143", "(415) 555-0188", "(646) 555-0121"],
+             ["212 555 0143", "415 555 0188"], ["4111 1111 1111 1111", "5500 0000 0000 0004"], ["01 42 68 53 00", "01 42 68 53 11"],
+             ["10.20.30.40", "192.168.100.7"], ["ann@example.org", "bob@example.com"]]
+    for items in lists:
+        for mark in (", ", " ", "; "):
+            text = f"reach us on {mark.join(items)} today"
+            (_, found), = find_spans([text], trained_field())
+            assert [text[s:e] for _, s, e in found] == items, text
+
+
 def test_masking_and_reports(spark, odd_docs, no_docs):
     """The number and the address are made up."""
     docs = spark.createDataFrame([(1, "é call (212) 555-0187 or a.b@example.org now", 5)], "doc_id long, text string, n long")
