@@ -27,14 +27,14 @@ def tokenizer_file(path: str | None = None) -> str:
 _SIMPLE = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?%#$*&]*)")
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """How byte-level tokenizers write a byte: printable Latin-1 as itself, others from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     return {b: 256 + i for i, b in enumerate(hidden)}
 
 
-_BYTE_LETTERS = _byte_letters()
+_BYTE_LETTERS = byte_letters()
 
 
 class WordTokenizer:

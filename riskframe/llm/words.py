@@ -8,6 +8,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; one longer text makes a block of its own.
 BLOCK_BYTES = 1 << 20
@@ -53,6 +55,22 @@ def blocks(frames: Iterable[pd.DataFrame], column: str = "text",
                 yield frame.iloc[a:b].reset_index(drop=True)
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids, as Arrow holds them, and texts of blocks with about ``size`` bytes of text.
+
+    Batches have an id column first and a text column second.  Ids keep their
+    exact values beside nulls.  Null texts become empty ones.
+    """
+    for batch in batches:
+        ids, texts = batch.column(0), pc.fill_null(batch.column(1), "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        part = np.maximum(ends - 1, 0) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield ids.slice(a, b - a), texts.slice(a, b - a).to_pylist()
+
+
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(BASE, -1, 1 << 64)
@@ -67,6 +85,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes between each start and end."""
+    power, inverse = _powers(1 << max(21, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * power[:len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
 def split_words(texts: list[str], punctuation: bool = False, lower: bool = True) -> WordBlock:
     """Split at ASCII white space, or with ``punctuation`` at every ASCII non-alphanumeric.
 
@@ -79,10 +105,7 @@ def split_words(texts: list[str], punctuation: bool = False, lower: bool = True)
     gap = (_PUNCTUATED if punctuation else _SPACE)[data]
     edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
     start, end = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << max(21, len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    hashes = span_hashes(data, start, end)
     offsets = np.cumsum([0] + [len(e) + 1 for e in encoded])
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
