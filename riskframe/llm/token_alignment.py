@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -30,11 +30,12 @@ from riskframe.llm.words import span_hashes, text_blocks
 from riskframe.session import run_folder
 
 #: Bytes of text whose words are aligned together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Distinct words whose tokens a worker remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 1_000_000
-#: Bytes that are encoded at once.
+#: Bytes in one encoded string, and strings encoded at once.
 SEGMENT_BYTES = 1 << 13
+ENCODED_SEGMENTS = 16
 
 
 # --- sparse matrices ---------------------------------------------------------------------
@@ -148,61 +149,56 @@ class PairedTokenizers:
         self.ids, self.start = [np.zeros(0, np.int32)] * 2, [np.zeros(1, np.int64)] * 2
         self.sound = np.zeros(0, bool)
 
-    def _encode(self, segments: list[bytes]) -> list[list[list[int]]]:
-        texts = [s.decode("utf-8", "surrogatepass") for s in segments]
-        # The second tokenizer puts a space before every text itself.
-        return [[e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)],
-                self.b.encode([t[1:] for t in texts], num_threads=1)]
+    def _encode(self, segments: list[bytes]) -> tuple[list[list[np.ndarray]], np.ndarray]:
+        """Ids of each segment by both sides, and whether both give its bytes back; a few segments at a time."""
+        found, sound = ([], []), []
+        for first in range(0, len(segments), ENCODED_SEGMENTS):
+            part = segments[first:first + ENCODED_SEGMENTS]
+            texts = [s.decode("utf-8", "surrogatepass") for s in part]
+            # The second tokenizer puts a space before every text itself.
+            sides = ([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)],
+                     self.b.encode([t[1:] for t in texts], num_threads=1))
+            sound += [all(b"".join(map(table.__getitem__, ids)) == segment for ids, table in
+                          zip(both, (self.bytes_a, self.bytes_b))) for segment, *both in zip(part, *sides)]
+            for kept, side in zip(found, sides):
+                kept += [np.array(ids, np.int32) for ids in side]
+        return found, np.array(sound, bool)
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Encode new words, many in one string; words that end in white space stand alone."""
         sizes = np.array([len(w) for w in words])
-        data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum(sizes)
-        cut = blank_end(data, ends)
+        cut = blank_end(np.frombuffer(b"".join(words), np.uint8), ends)
         cut |= np.diff(ends // SEGMENT_BYTES, append=-1) != 0
         bounds = [0, *(np.flatnonzero(cut) + 1).tolist()]
-        if bounds[-1] != len(words):
-            bounds.append(len(words))
-        segments = [b"".join(words[i:j]) for i, j in zip(bounds, bounds[1:])]
-        encoded = self._encode(segments)
-        odd = [any(b"".join(map(table.__getitem__, ids[s])) != segment for ids, table in
-                   zip(encoded, (self.bytes_a, self.bytes_b))) for s, segment in enumerate(segments)]
-        if any(odd):
-            self._learn_odd(hashes, words, bounds, odd)
-            return
-        self._add(hashes, sizes, [np.fromiter((i for ids in e for i in ids), np.int32) for e in encoded],
-                  np.ones(len(words), bool))
-
-    def _learn_odd(self, hashes: np.ndarray, words: list[bytes], bounds: list[int], odd: list[bool]) -> None:
-        """Some word does not come back whole: encode the words of its segment one by one."""
-        flags = np.repeat(odd, np.diff(bounds))
-        alone = np.flatnonzero(flags)
-        encoded = self._encode([words[i] for i in alone])
-        sound = np.array([all(b"".join(map(table.__getitem__, ids[n])) == words[i] for ids, table in
-                              zip(encoded, (self.bytes_a, self.bytes_b))) for n, i in enumerate(alone)])
-        kept = [(i, [encoded[0][n], encoded[1][n]]) for n, i in enumerate(alone) if sound[n]]
-        if kept:
-            places = np.array([i for i, _ in kept])
-            self._add(hashes[places], np.array([len(words[i]) for i in places]),
-                      [np.fromiter((t for _, ids in kept for t in ids[side]), np.int32) for side in (0, 1)],
-                      np.ones(len(kept), bool))
-        lost = alone[~sound]
-        self._add(hashes[lost], np.zeros(len(lost), np.int64), [np.zeros(0, np.int32)] * 2, np.zeros(len(lost), bool))
-        rest = np.flatnonzero(~flags)
-        if len(rest):
-            self._learn(hashes[rest], [words[i] for i in rest])
-
-    def _add(self, hashes: np.ndarray, sizes: np.ndarray, ids: list[np.ndarray], sound: np.ndarray) -> None:
-        place = np.searchsorted(self.hashes, order := np.sort(hashes))
-        slots = len(self.sound) + np.argsort(hashes, kind="stable")
-        self.hashes, self.slot = np.insert(self.hashes, place, order), np.insert(self.slot, place, slots)
-        ends = np.cumsum(sizes)
-        for side, length in enumerate((self.length_a, self.length_b)):
-            last = np.searchsorted(np.cumsum(length[ids[side]]), ends, side="right")
-            self.start[side] = np.append(self.start[side], self.start[side][-1] + last)
-            self.ids[side] = np.append(self.ids[side], ids[side])
-        self.sound = np.append(self.sound, sound)
+        ids, sound = self._encode([b"".join(words[i:j]) for i, j in zip(bounds, bounds[1:])])
+        self._add(hashes, sizes, bounds, ids, sound)
+        # Where a segment does not come back whole, its words are encoded one by one.
+        alone = np.flatnonzero(np.repeat(~sound, np.diff(bounds)))
+        if len(alone):
+            ids, sound = self._encode([words[i] for i in alone])
+            self._add(hashes[alone], sizes[alone], range(len(alone) + 1), ids, sound)
+            lost = alone[~sound]
+            self._keep(hashes[lost], np.zeros((2, len(lost)), np.int64), [np.zeros(0, np.int32)] * 2, False)
+
+    def _add(self, hashes: np.ndarray, sizes: np.ndarray, bounds: Sequence[int], ids: Sequence[list[np.ndarray]],
+             sound: np.ndarray) -> None:
+        """Cut the ids of sound segments, which hold the words between two ``bounds``, into those of each word."""
+        inside = np.repeat(sound, np.diff(bounds))
+        kept = [np.concatenate([i for i, s in zip(side, sound) if s] or [np.zeros(0, np.int32)]) for side in ids]
+        ends = np.cumsum(sizes[inside])
+        last = [np.searchsorted(np.cumsum(length[i]), ends, side="right")
+                for i, length in zip(kept, (self.length_a, self.length_b))]
+        self._keep(hashes[inside], last, kept, True)
+
+    def _keep(self, hashes: np.ndarray, last: Sequence[np.ndarray], ids: list[np.ndarray], sound: bool) -> None:
+        """Remember words; their ids end at ``last``."""
+        order = np.argsort(hashes)
+        place, slots = np.searchsorted(self.hashes, hashes[order]), len(self.sound) + order
+        self.hashes, self.slot = np.insert(self.hashes, place, hashes[order]), np.insert(self.slot, place, slots)
+        self.start = [np.append(s, s[-1] + n) for s, n in zip(self.start, last)]
+        self.ids = [np.append(known, new) for known, new in zip(self.ids, ids)]
+        self.sound = np.append(self.sound, np.full(len(hashes), sound))
 
     def tokens(self, hashes: np.ndarray, word) -> tuple[list[Rows], np.ndarray]:
         """For distinct ascending hashes: each word's ids by both tokenizers, and whether they give its bytes."""
