@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -28,13 +29,15 @@ ENDINGS = 511
 UNITS = OWN_UNITS + ENDINGS + 1
 END = UNITS - 1  # what closes a text
 #: Most frequent words whose counts and classes every task holds; those of the rest are joined.
-HELD_COUNTS = 400_000
+HELD_COUNTS = 1_500_000
 #: Parallel moves of all words that are not exchanged.
 SWEEPS = 2
 #: Stands for the class of a word that a task does not hold.
 OPEN = 127
 #: Words of a task whose neighbours are summed before they are sent.
 SUMMED_WORDS = 400_000
+#: Different pairs of units that a task sums before it sends them.
+SUMMED_PAIRS = 500_000
 
 
 def ending(block: WordBlock) -> np.ndarray:
@@ -131,6 +134,7 @@ class Classes:
     held: np.ndarray  # hashes of the most frequent words, in order, and their classes
     held_group: np.ndarray
     table: DataFrame  # word, n, class
+    complete: bool  # whether all words are at hand
 
     def of(self, words: np.ndarray) -> np.ndarray:
         """Class of each word, or ``OPEN`` where only the table has it."""
@@ -249,23 +253,23 @@ def neighbours(column: DataFrame, classes: Classes) -> DataFrame:
     """For every word that is not exchanged, how often each class stands before and after it.
 
     An entry of ``cells`` is a count times 128 plus the class, or plus
-    ``CLASSES`` and the class for what comes after.
+    ``CLASSES`` and the class for what comes after.  Neighbours whose class no
+    task holds are few; only these are joined with the table of all words.
     """
     def summed(held: list[np.ndarray]) -> pa.RecordBatch:
         word, look, cell = np.concatenate(held, axis=1)
-        order = np.argsort((word + 31 * look) & -128 | cell & 127)  # equal triples meet; all else is compared
+        order = np.argsort((word + 31 * look) & -128 | cell)  # equal triples meet; all else is compared
         word, look, cell = word[order], look[order], cell[order]
-        hidden = cell >= 128
-        row = np.append(True, (word[1:] != word[:-1]) | (look[1:] != look[:-1]) | (hidden[1:] != hidden[:-1]))
+        row = np.append(True, (word[1:] != word[:-1]) | (look[1:] != look[:-1]))
         first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]) | row)
-        entries = np.diff(np.append(first, len(cell))) * 128 + cell[first] % 128
+        entries = np.diff(np.append(first, len(cell))) * 128 + cell[first]
         heads = np.flatnonzero(row)
         lists = pa.ListArray.from_arrays(np.append(np.searchsorted(first, heads), len(first)).astype(np.int32),
                                          entries.astype(np.int32))
-        return pa.RecordBatch.from_arrays([pa.array(word[heads]), pa.array(look[heads]), pa.array(hidden[heads]), lists],
-                                          ["word", "look", "open", "cells"])
+        return pa.RecordBatch.from_arrays([pa.array(word[heads]), pa.array(look[heads]), lists],
+                                          ["word", "look", "cells"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], looked_up: bool) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in blocks(batch.to_pandas() for batch in batches):
             block = split_words(part["text"].tolist())
@@ -274,21 +278,25 @@ def neighbours(column: DataFrame, classes: Classes) -> DataFrame:
             around = closed(block, words, 0)
             at = np.flatnonzero(word_units(block, classes.own) >= OWN_UNITS)
             at += block.text[at] + 1
-            for side, other in ((0, at - 1), (CLASSES, at + 1)):
-                hidden = groups[other] == OPEN
-                held.append(np.stack([around[at], np.where(hidden, around[other], around[at]),
-                                      side + np.where(hidden, 128, groups[other])]))
-            size += len(at)
+            for side, step in ((0, -1), (CLASSES, 1)):
+                here = at[(groups[at + step] == OPEN) == looked_up]
+                other = here + step
+                held.append(np.stack([around[here], around[other], np.full(len(here), side)] if looked_up else
+                                     [around[here], np.zeros(len(here), np.int64), side + groups[other]]))
+                size += len(here)
             if size > SUMMED_WORDS:
                 yield summed(held)
                 held, size = [], 0
         if size:
             yield summed(held)
 
-    rows = column.mapInArrow(run, "word long, look long, open boolean, cells array<int>")
-    looked = rows.join(classes.table.select(F.col("word").alias("look"), "class"), "look")
-    cells = F.when(F.col("open"), F.transform("cells", lambda x: x + F.col("class"))).otherwise(F.col("cells"))
-    return looked.select("word", cells.alias("cells")).groupBy("word").agg(F.flatten(F.collect_list("cells")).alias("cells"))
+    schema = "word long, look long, cells array<int>"
+    rows = column.mapInArrow(partial(run, looked_up=False), schema).select("word", "cells")
+    if not classes.complete:
+        known = classes.table.select(F.col("word").alias("look"), F.col("class").cast("int"))
+        looked = column.mapInArrow(partial(run, looked_up=True), schema).join(known, "look")
+        rows = rows.union(looked.select("word", F.transform("cells", lambda x: x + F.col("class"))))
+    return rows.groupBy("word").agg(F.flatten(F.collect_list("cells")).alias("cells"))
 
 
 def moved(column: DataFrame, classes: Classes, pairs: np.ndarray, exchanged: DataFrame, least: int) -> Classes:
@@ -316,10 +324,10 @@ def moved(column: DataFrame, classes: Classes, pairs: np.ndarray, exchanged: Dat
 
 
 def placed(own: np.ndarray, group: np.ndarray, table: DataFrame, least: int) -> Classes:
-    """Classes with those of all words at hand that occur ``least`` times."""
+    """Classes with those of all words at hand that occur ``least`` times; once at least means all."""
     held = collected(table.where(F.col("n") >= least).select("word", "class"))
     held = held[held[:, 0].argsort()]
-    return Classes(own, group, held[:, 0].copy(), held[:, 1].astype(np.int8), table)
+    return Classes(own, group, held[:, 0].copy(), held[:, 1].astype(np.int8), table, least <= 1)
 
 
 def train(texts: DataFrame, text_column: str = "text", most: int = HELD_COUNTS) -> ClassModel:
@@ -335,13 +343,17 @@ def train(texts: DataFrame, text_column: str = "text", most: int = HELD_COUNTS)
     own = top["word"].to_numpy(np.int64)
 
     def paired(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(UNITS * UNITS, np.int64)
+        cells, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for part in blocks(frames):
             block = split_words(part["text"].tolist())
             units = closed(block, word_units(block, own), END)
-            total += np.bincount(units[:-1] * UNITS + units[1:], minlength=UNITS * UNITS)
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells, "n": total[cells]})
+            new, counts = np.unique(units[:-1] * UNITS + units[1:], return_counts=True)
+            cells, place = np.unique(np.append(cells, new), return_inverse=True)
+            sums = np.bincount(place, np.append(sums, counts)).astype(np.int64)
+            if len(cells) > SUMMED_PAIRS:
+                yield pd.DataFrame({"cell": cells, "n": sums})
+                cells, sums = cells[:0], sums[:0]
+        yield pd.DataFrame({"cell": cells, "n": sums})
 
     cells = column.mapInPandas(paired, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     pairs = np.zeros(UNITS * UNITS)
