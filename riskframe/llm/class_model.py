@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import WordBlock, blocks, split_words
+from riskframe.llm.words import HashPlaces, WordBlock, blocks, split_words
 from riskframe.session import run_folder
 
 CLASSES = 48
@@ -66,14 +66,6 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held).groupby("word", as_index=False).agg({"ending": "first", "n": "sum"})
 
 
-def word_units(block: WordBlock, own: np.ndarray) -> np.ndarray:
-    """Unit of each word: its place among the ``own`` hashes, or its ending's unit."""
-    words = block.hash.view(np.int64)
-    place = np.minimum(np.searchsorted(own, words), max(len(own) - 1, 0))
-    known = own[place] == words if len(own) else np.zeros(len(words), bool)
-    return np.where(known, place, OWN_UNITS + ending(block))
-
-
 def closed(block: WordBlock, values: np.ndarray, end: int) -> np.ndarray:
     """One value per word with ``end`` before the first text and after every text."""
     return np.concatenate([[end], np.insert(values, block.first[1:], end)])
@@ -129,24 +121,49 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
 class Classes:
     """Class of every word: at hand for the most frequent ones, in a table for all."""
 
-    own: np.ndarray  # hashes of the exchanged words, in order
-    group: np.ndarray  # class of each unit, where words start and unseen words stay
-    held: np.ndarray  # hashes of the most frequent words, in order, and their classes
-    held_group: np.ndarray
+    start: np.ndarray  # class in which words of each ending start and unseen words stay
+    held: HashPlaces  # the most frequent words
+    group: np.ndarray  # their classes, and that of a text's end
     table: DataFrame  # word, n, class
-    complete: bool  # whether all words are at hand
 
-    def of(self, words: np.ndarray) -> np.ndarray:
-        """Class of each word, or ``OPEN`` where only the table has it."""
-        place = np.minimum(np.searchsorted(self.held, words), max(len(self.held) - 1, 0))
-        if not len(self.held):
-            return np.full(len(words), OPEN)
-        return np.where(self.held[place] == words, self.held_group[place].astype(np.int64), OPEN)
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """Class of each code, or ``OPEN`` where only the table has it."""
+        return np.where(codes < 0, OPEN, self.group[np.maximum(codes, 0)].astype(np.int64))
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"table": None}  # tasks cannot use tables
 
 
+def word_codes(block: WordBlock, held: HashPlaces) -> np.ndarray:
+    """Place of each word among those at hand, or -1 less the number of its ending; texts are closed by the next place."""
+    codes = held.of(block.hash.view(np.int64))
+    rest = codes < 0
+    if rest.any():
+        codes[rest] = -1 - ending(block)[rest]
+    return closed(block, codes, len(held.known))
+
+
+def coded(column: DataFrame, held: HashPlaces) -> DataFrame:
+    """All texts as codes, written once for all later passes; ``rest`` has the hashes of words not at hand."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in blocks(frames):
+            block = split_words(part["text"].tolist())
+            codes = word_codes(block, held)
+            rest = block.hash[np.delete(codes, block.first + np.arange(len(block.first))) < 0]
+            yield pd.DataFrame({"codes": [codes.astype(np.int32).tobytes()], "rest": [rest.tobytes()]})
+
+    folder = run_folder(column.sparkSession, "coded-texts")
+    column.mapInPandas(run, "codes binary, rest binary").write.parquet(folder)
+    return column.sparkSession.read.parquet(folder)
+
+
+def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Codes of each block, and the hashes of words not at hand."""
+    for batch in batches:
+        for codes, rest in zip(batch.column("codes"), batch.column("rest")):
+            yield np.frombuffer(codes.as_buffer(), np.int32).astype(np.int64), np.frombuffer(rest.as_buffer(), np.int64)
+
+
 @dataclass
 class ClassModel:
     """Everything a task needs, of bounded size, and the table of all words."""
@@ -179,17 +196,14 @@ def most_frequent(counts: DataFrame, most: int = HELD_COUNTS) -> pd.DataFrame:
     return pd.DataFrame(collected(words), columns=counts.columns)
 
 
-def open_words(block: WordBlock, classes: Classes, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words that a task does not hold, and what is known there.
+def open_words(codes: np.ndarray, around: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """What is known about each word that a task does not hold.
 
-    One number packs the place, the classes before and after, and the class in
+    One number packs its place, the classes before and after, and the class in
     which the word starts.
     """
-    around = closed(block, groups, CLASSES - 1)
-    rest = np.flatnonzero(groups == OPEN)
-    at = rest + block.text[rest] + 1
-    start = classes.group[word_units(block, classes.own)[rest]]
-    return rest, ((at * 128 + around[at - 1]) * 128 + around[at + 1]) * 128 + start
+    at = np.flatnonzero(codes < 0)
+    return ((at * 128 + around[at - 1]) * 128 + around[at + 1]) * 128 + start[-1 - codes[at]]
 
 
 def settled(rows: DataFrame, table: DataFrame, *keep: str) -> DataFrame:
@@ -213,21 +227,18 @@ def open_steps(spots: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return np.repeat(np.arange(len(spots)), sizes), group, before, after
 
 
-def class_pairs(column: DataFrame, classes: Classes) -> np.ndarray:
-    """How often each class follows another in all texts."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(128 * 128, np.int64)
-        for part in blocks(frames):
-            block = split_words(part["text"].tolist())
-            words = block.hash.view(np.int64)
-            groups = classes.of(words)
-            around = closed(block, groups, CLASSES - 1)
+def class_pairs(texts: DataFrame, classes: Classes) -> np.ndarray:
+    """How often each class follows another in all coded texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, names = np.zeros(128 * 128, np.int64), ["rest", "spots", "total"]
+        for codes, rest in code_blocks(batches):
+            around = classes.of(codes)
             total += np.bincount(around[:-1] * 128 + around[1:], minlength=128 * 128)
-            places, spots = open_words(block, classes, groups)
-            cuts = np.searchsorted(places, block.first[1:-1])
-            out = pd.DataFrame({"rest": np.split(words[places], cuts), "spots": np.split(spots, cuts), "total": None})
-            yield out[out["rest"].str.len() > 0]
-        yield pd.DataFrame({"rest": [[]], "spots": [[]], "total": [total.tobytes()]})
+            if len(rest):
+                spots = open_words(codes, around, classes.start)
+                yield pa.RecordBatch.from_arrays([pa.array([rest]), pa.array([spots]), pa.array([None], pa.binary())], names)
+        none = pa.array([[]], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([none, none, pa.array([total.tobytes()])], names)
 
     def summed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(128 * 128, np.int64)
@@ -240,7 +251,7 @@ def class_pairs(column: DataFrame, classes: Classes) -> np.ndarray:
         inner = total.reshape(128, 128)[:CLASSES, :CLASSES].ravel()
         yield pd.DataFrame({"cell": np.flatnonzero(inner), "n": inner[inner > 0]})
 
-    rows = (column.mapInPandas(run, "rest array<long>, spots array<long>, total binary")
+    rows = (texts.mapInArrow(run, "rest array<long>, spots array<long>, total binary")
             .withColumn("row", F.monotonically_increasing_id()))
     found = settled(rows, classes.table, "total").select("spots", "total").mapInPandas(summed, "cell long, n long")
     pairs = np.zeros(CLASSES * CLASSES)
@@ -249,7 +260,7 @@ def class_pairs(column: DataFrame, classes: Classes) -> np.ndarray:
     return pairs.reshape(CLASSES, CLASSES)
 
 
-def neighbours(column: DataFrame, classes: Classes) -> DataFrame:
+def neighbours(texts: DataFrame, classes: Classes, exchanged: np.ndarray, complete: bool) -> DataFrame:
     """For every word that is not exchanged, how often each class stands before and after it.
 
     An entry of ``cells`` is a count times 128 plus the class, or plus
@@ -271,13 +282,11 @@ def neighbours(column: DataFrame, classes: Classes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch], looked_up: bool) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for part in blocks(batch.to_pandas() for batch in batches):
-            block = split_words(part["text"].tolist())
-            words = block.hash.view(np.int64)
-            groups = closed(block, classes.of(words), CLASSES - 1)
-            around = closed(block, words, 0)
-            at = np.flatnonzero(word_units(block, classes.own) >= OWN_UNITS)
-            at += block.text[at] + 1
+        for codes, rest in code_blocks(batches):
+            groups = classes.of(codes)
+            around = np.append(classes.held.known, 0)[np.maximum(codes, 0)]
+            around[codes < 0] = rest
+            at = np.flatnonzero((codes < 0) | ~exchanged[np.maximum(codes, 0)])
             for side, step in ((0, -1), (CLASSES, 1)):
                 here = at[(groups[at + step] == OPEN) == looked_up]
                 other = here + step
@@ -291,15 +300,16 @@ def neighbours(column: DataFrame, classes: Classes) -> DataFrame:
             yield summed(held)
 
     schema = "word long, look long, cells array<int>"
-    rows = column.mapInArrow(partial(run, looked_up=False), schema).select("word", "cells")
-    if not classes.complete:
+    rows = texts.mapInArrow(partial(run, looked_up=False), schema).select("word", "cells")
+    if not complete:
         known = classes.table.select(F.col("word").alias("look"), F.col("class").cast("int"))
-        looked = column.mapInArrow(partial(run, looked_up=True), schema).join(known, "look")
+        looked = texts.mapInArrow(partial(run, looked_up=True), schema).join(known, "look")
         rows = rows.union(looked.select("word", F.transform("cells", lambda x: x + F.col("class"))))
     return rows.groupBy("word").agg(F.flatten(F.collect_list("cells")).alias("cells"))
 
 
-def moved(column: DataFrame, classes: Classes, pairs: np.ndarray, exchanged: DataFrame, least: int) -> Classes:
+def moved(texts: DataFrame, classes: Classes, pairs: np.ndarray, own: DataFrame, exchanged: np.ndarray,
+          least: int) -> Classes:
     """Put every word that is not exchanged into the class that is most likely between its neighbours."""
     table = pairs + 0.1
     inner = CLASSES - 1
@@ -317,17 +327,14 @@ def moved(column: DataFrame, classes: Classes, pairs: np.ndarray, exchanged: Dat
                 [batch.column("word"), pa.array(counts[:, :CLASSES].sum(1).astype(np.int64)),
                  pa.array((counts @ gain).argmax(1))], ["word", "n", "class"])
 
-    folder = run_folder(column.sparkSession, "word-classes")
-    (neighbours(column, classes).mapInArrow(best, "word long, n long, class long")
-     .union(exchanged).write.parquet(folder))
-    return placed(classes.own, classes.group, column.sparkSession.read.parquet(folder), least)
-
-
-def placed(own: np.ndarray, group: np.ndarray, table: DataFrame, least: int) -> Classes:
-    """Classes with those of all words at hand that occur ``least`` times; once at least means all."""
+    folder = run_folder(texts.sparkSession, "word-classes")
+    # Where every word occurs often enough to be held, none needs to be looked up.
+    (neighbours(texts, classes, exchanged, least <= 1).mapInArrow(best, "word long, n long, class long")
+     .union(own).write.parquet(folder))
+    table = texts.sparkSession.read.parquet(folder)
     held = collected(table.where(F.col("n") >= least).select("word", "class"))
-    held = held[held[:, 0].argsort()]
-    return Classes(own, group, held[:, 0].copy(), held[:, 1].astype(np.int8), table, least <= 1)
+    group = np.append(held[held[:, 0].argsort(), 1], CLASSES - 1).astype(np.int8)
+    return Classes(classes.start, classes.held, group, table)
 
 
 def train(texts: DataFrame, text_column: str = "text", most: int = HELD_COUNTS) -> ClassModel:
@@ -338,24 +345,26 @@ def train(texts: DataFrame, text_column: str = "text", most: int = HELD_COUNTS)
     (column.mapInPandas(_counted, "word long, ending long, n long")
      .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).write.parquet(folder))
     counts = spark.read.parquet(folder)
-    frequent = most_frequent(counts, max(most, OWN_UNITS))
-    top = frequent.sort_values(["n", "word"], ascending=[False, True]).head(OWN_UNITS).sort_values("word")
-    own = top["word"].to_numpy(np.int64)
-
-    def paired(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    frequent = most_frequent(counts, max(most, OWN_UNITS)).sort_values("word", ignore_index=True)
+    held = HashPlaces(frequent["word"].to_numpy(np.int64))
+    top = np.sort(frequent.sort_values(["n", "word"], ascending=[False, True]).index[:OWN_UNITS])
+    units = np.append(OWN_UNITS + frequent["ending"].to_numpy(np.int64), END)
+    units[top] = np.arange(len(top))
+    coded_texts = coded(column, held)
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for part in blocks(frames):
-            block = split_words(part["text"].tolist())
-            units = closed(block, word_units(block, own), END)
-            new, counts = np.unique(units[:-1] * UNITS + units[1:], return_counts=True)
+        for codes, _ in code_blocks(batches):
+            unit = np.where(codes < 0, OWN_UNITS - 1 - codes, units[np.maximum(codes, 0)])
+            new, counts = np.unique(unit[:-1] * UNITS + unit[1:], return_counts=True)
             cells, place = np.unique(np.append(cells, new), return_inverse=True)
             sums = np.bincount(place, np.append(sums, counts)).astype(np.int64)
             if len(cells) > SUMMED_PAIRS:
-                yield pd.DataFrame({"cell": cells, "n": sums})
+                yield pa.RecordBatch.from_arrays([cells, sums], ["cell", "n"])
                 cells, sums = cells[:0], sums[:0]
-        yield pd.DataFrame({"cell": cells, "n": sums})
+        yield pa.RecordBatch.from_arrays([cells, sums], ["cell", "n"])
 
-    cells = column.mapInPandas(paired, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    cells = coded_texts.mapInArrow(paired, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     pairs = np.zeros(UNITS * UNITS)
     places, sums = collected(cells).T
     pairs[places] = sums
@@ -368,29 +377,27 @@ def train(texts: DataFrame, text_column: str = "text", most: int = HELD_COUNTS)
 
     def started(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            words = frame["word"].to_numpy(np.int64)
-            place = np.minimum(np.searchsorted(own, words), max(len(own) - 1, 0))
-            known = own[place] == words if len(own) else np.zeros(len(words), bool)
-            units = np.where(known, place, OWN_UNITS + frame["ending"])
-            yield pd.DataFrame({"word": words, "n": frame["n"], "class": group[units]})
+            code = held.of(frame["word"].to_numpy(np.int64))
+            unit = np.where(code < 0, OWN_UNITS + frame["ending"], units[np.maximum(code, 0)])
+            yield pd.DataFrame({"word": frame["word"], "n": frame["n"], "class": group[unit]})
 
     least = int(frequent["n"].min()) if len(frequent) else 1 << 62
-    classes = placed(own, group, counts.mapInPandas(started, "word long, n long, class long"), least)
-    exchanged = spark.createDataFrame(
-        pd.DataFrame({"word": own, "n": top["n"].to_numpy(np.int64), "class": group[:len(own)]}),
+    classes = Classes(group[OWN_UNITS:END], held, group[units].astype(np.int8),
+                      counts.mapInPandas(started, "word long, n long, class long"))
+    own = spark.createDataFrame(
+        pd.DataFrame({"word": held.known[top], "n": frequent["n"].to_numpy(np.int64)[top], "class": group[:len(top)]}),
         "word long, n long, class long")
-    for _ in range(SWEEPS if counts.count() > len(own) else 0):
-        classes = moved(column, classes, table, exchanged, least)
-        table = class_pairs(column, classes)
+    for _ in range(SWEEPS if counts.count() > len(top) else 0):
+        classes = moved(coded_texts, classes, table, own, (units < OWN_UNITS) | (units == END), least)
+        table = class_pairs(coded_texts, classes)
 
     sizes, types = table.sum(0), np.zeros(CLASSES)
     for row in classes.table.groupBy("class").count().collect():
         types[row["class"]] = row["count"]
     ends = int(sizes[-1])
-    held = frequent.sort_values("word")
     smooth = table + 0.1
     return ClassModel(classes, np.log10(smooth / smooth.sum(1, keepdims=True)), np.log10(sizes + types + 1),
-                      held["n"].to_numpy(np.int64), int(sizes.sum()), int(types.sum()) + (ends > 0), ends)
+                      frequent["n"].to_numpy(np.int64), int(sizes.sum()), int(types.sum()) + (ends > 0), ends)
 
 
 def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -407,24 +414,25 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in blocks(frames):
             block = split_words(part["text"].tolist())
-            words, first = block.hash.view(np.int64), block.first
-            groups = classes.of(words)
-            known = groups != OPEN
-            around = closed(block, groups, CLASSES - 1)
+            first = block.first
+            codes = word_codes(block, classes.held)
+            around = classes.of(codes)
             begin = first + np.arange(len(first))
+            spots, codes, groups = open_words(codes, around, classes.start), np.delete(codes, begin), np.delete(around, begin)
+            known = codes >= 0
             steps = np.concatenate([[0], np.cumsum(move[around[:-1], around[1:]])])
-            logs = np.zeros(len(words))
-            logs[known] = held_counts[np.searchsorted(classes.held, words[known])]
+            logs = np.zeros(len(codes))
+            logs[known] = held_counts[codes[known]]
             logs = np.concatenate([[0], np.cumsum(logs)])
             under = np.concatenate([[0], np.cumsum(share[groups])])
             seen = np.concatenate([[0], np.cumsum(known)])
-            rest, spots = open_words(block, classes, groups)
+            rest = np.flatnonzero(~known)
             cuts = np.searchsorted(rest, first[1:-1])
             yield pd.DataFrame({
                 "id": part["id"], "held_out": part["held_out"], "n_tokens": np.diff(first) + 1,
                 "n_held": np.diff(seen[first]) + (texts > 0), "logs": np.diff(logs[first]),
                 "steps": np.diff(steps[begin]) - np.diff(under[first]),
-                "rest": np.split(words[rest], cuts), "spots": np.split(spots, cuts)})
+                "rest": np.split(block.hash.view(np.int64)[rest], cuts), "spots": np.split(spots, cuts)})
 
     def finished(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

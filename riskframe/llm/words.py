@@ -139,3 +139,29 @@ class HashSet:
         place = np.minimum(np.searchsorted(self.known, hashes[maybe]), len(self.known) - 1)
         found[maybe] = self.known[place] == hashes[maybe]
         return found
+
+
+class HashPlaces:
+    """Places of hashes in an ascending array; the leading bits tell where to look."""
+
+    BITS = 20
+
+    def __init__(self, known: np.ndarray):
+        self.known = known
+        self.start = np.searchsorted(self.bucket(known), np.arange((1 << self.BITS) + 1)).astype(np.int32)
+
+    def bucket(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self.BITS)) + (1 << (self.BITS - 1))
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each signed hash, or -1."""
+        found, bucket = np.full(len(hashes), -1), self.bucket(hashes)
+        at, end = self.start[bucket], self.start[bucket + 1]
+        left = np.flatnonzero(at < end)
+        at, end = at[left], end[left]
+        while len(left):
+            same = self.known[at] == hashes[left]
+            found[left[same]] = at[same]
+            more = ~same & (at + 1 < end)
+            left, at, end = left[more], at[more] + 1, end[more]
+        return found
