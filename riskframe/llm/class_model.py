@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import HashPlaces, WordBlock, blocks, split_words
+from riskframe.llm.words import HashPlaces, WordBlock, blocks, exact_id, restored_id, split_words
 from riskframe.session import run_folder
 
 CLASSES = 48
@@ -440,10 +440,9 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
             more = np.bincount(row, move[before, group] + move[group, after] - share[group], len(frame))
             yield frame.drop(columns="spots").assign(steps=frame["steps"] + more)
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    columns = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"),
+    columns = docs.select(exact_id(docs[id_column]), docs[text_column].alias("text"),
                           held_out(docs[id_column]).alias("held_out"))
-    schema = f"id {kind}, held_out boolean, n_tokens long, n_held long, logs double, steps double"
+    schema = "id string, held_out boolean, n_tokens long, n_held long, logs double, steps double"
     rows = (columns.mapInPandas(run, f"{schema}, rest array<long>, spots array<long>")
             .withColumn("row", F.monotonically_increasing_id()))
     found = (settled(rows, model.classes.table, "id", "held_out", "n_tokens", "n_held", "logs", "steps").drop("row")
@@ -451,8 +450,8 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
              .mapInPandas(finished, f"{schema}, n_rare long, rare_logs double"))
     logs = F.col("logs") + F.col("rare_logs")
     end = float(np.log10(texts + 1))
-    return found.select(
-        F.col("id").alias(id_column), "held_out", "n_tokens", (F.col("n_held") + F.col("n_rare")).alias("n_known"),
+    return restored_id(found, docs, id_column).select(
+        id_column, "held_out", "n_tokens", (F.col("n_held") + F.col("n_rare")).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (logs + end - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))).alias("base_score"),
         (logs + F.col("steps")).alias("score"))

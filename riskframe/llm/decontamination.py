@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import HashSet, WordBlock, blocks, mix, split_words, windows
+from riskframe.llm.words import HashSet, WordBlock, blocks, exact_id, mix, restored_id, split_words, windows
 
-#: Items of fewer words say too little to be recognised.
+#: Items of fewer words are only found where no word was edited.
 MIN_WORDS = 8
+#: Items of fewer words say too little inside a text: they must be all of it.
+MIN_PASSAGE = 4
 #: Edited words that a match may have, as a share of the item's words.
 EDITS = 0.2
 #: Sampled places per key, and independent walks.
@@ -83,6 +85,13 @@ class ItemIndex:
         self.names, self.hashes = names, [block.hash[a:b] for a, b in bounds]
         self.vocabulary, self.runs = HashSet(block.hash), HashSet(windows(block, 3)[1])
         sizes = np.diff(block.first)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for size in range(1, MIN_WORDS):
+            own = np.flatnonzero(sizes == size)
+            if len(own):
+                place, keys = windows(block, size)
+                for item, key in zip(own.tolist(), keys[np.searchsorted(place, block.first[own])].tolist()):
+                    self.short.setdefault(size, {}).setdefault(key, []).append(item)
         self.classes, low = [], MIN_WORDS
         while len(sizes) and low <= sizes.max():
             high = max(low + 1, low * 5 // 4)
@@ -125,6 +134,16 @@ class ItemIndex:
                     found.update((int(x), int(begin[i])) for x in group.items[walk][low[i]:high[i]])
         return found
 
+    def exact(self, block: WordBlock) -> Iterator[tuple[int, int, int, int]]:
+        """(Text, item, first word, end) of unedited short items."""
+        for size, items in self.short.items():
+            place, keys = windows(block, size)
+            for i in np.flatnonzero(HashSet(np.array(list(items), np.uint64)).holds(keys)).tolist():
+                text = int(block.text[place[i]])
+                begin = int(place[i] - block.first[text])
+                if size >= MIN_PASSAGE or block.first[text + 1] - block.first[text] == size:
+                    yield from ((text, item, begin, begin + size) for item in items[int(keys[i])])
+
     def matches(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """(Text, item, first word, end, edits) of the best verified passage per text and item."""
         block = split_words(texts, punctuation=True)
@@ -144,12 +163,14 @@ class ItemIndex:
                 begin = end - edit_match(words[::-1], stretch[:end][::-1])[1]
                 row = (edits, low + begin - first, low + end - first)
                 best[text, item] = min(best.get((text, item), row), row)
+        for text, item, begin, end in self.exact(block):
+            best[text, item] = min(best.get((text, item), (0, begin, end)), (0, begin, end))
         return [(t, i, begin, end, edits) for (t, i), (edits, begin, end) in sorted(best.items())]
 
 
 def item_passes(items: DataFrame, id_column: str, text_column: str) -> Iterator[ItemIndex]:
     """Indexes over all items, each of bounded size."""
-    rows = items.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = items.select(exact_id(F.col(id_column)), F.coalesce(text_column, F.lit("")).alias("text"))
     passes = -(-rows.count() // ITEMS_PER_PASS)
     for number in range(passes):
         part = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).toPandas() \
@@ -162,13 +183,14 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_
                        item_text: str = "text") -> DataFrame:
     """One row per document and item that it holds: word span and number of edited words.
 
-    Whole texts are searched where they are read.  Null and empty texts, and
-    items of fewer than eight words, match nothing; repeated rows and items
-    are reported each; without items or documents there are no rows.
+    Whole texts are searched where they are read.  Items of fewer than eight
+    words are found where no word was edited, and those of fewer than four only
+    where they are the whole text.  Null and empty texts and items match
+    nothing; repeated rows and items are reported each; without items or
+    documents there are no rows.
     """
-    kind, item_kind = (d.schema[c].dataType.simpleString() for d, c in ((docs, id_column), (items, item_column)))
-    schema = f"id {kind}, item {item_kind}, first_word long, end_word long, edits long"
-    pairs = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    schema = "id string, item string, first_word long, end_word long, edits long"
+    pairs = docs.select(exact_id(docs[id_column]), docs[text_column].alias("text"))
     found = None
     for index in item_passes(items, item_column, item_text):
         def run(frames: Iterator[pd.DataFrame], index: ItemIndex = index) -> Iterator[pd.DataFrame]:
@@ -179,7 +201,9 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_
         part = pairs.mapInPandas(run, schema)
         found = part if found is None else found.unionByName(part)
     found = docs.sparkSession.createDataFrame([], schema) if found is None else found
-    return found.withColumnsRenamed({"id": id_column, "item": item_column})
+    item_kind = items.schema[item_column].dataType
+    return restored_id(found, docs, id_column).withColumn("item", F.col("item").cast(item_kind)) \
+        .withColumnRenamed("item", item_column)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text",

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.words import HashSet, blocks, split_words, windows
+from riskframe.llm.words import HashSet, blocks, exact_id, restored_id, split_words, windows
 
 GRAM = 3
 #: Diagonals this close belong to one passage: so many words may be added or left out in between.
@@ -71,9 +71,19 @@ def shared_grams(docs: DataFrame, templates: pd.DataFrame, id_column: str, text_
                                 "at": np.split(place - block.first[own], cuts), "gram": np.split(grams, cuts)})
 
     known = HashSet(templates["gram"].to_numpy().view(np.uint64))
-    kind = docs.schema[id_column].dataType.simpleString()
-    pairs = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    return pairs.mapInPandas(run, f"id {kind}, n_words long, at array<long>, gram array<long>")
+    pairs = docs.select(exact_id(docs[id_column]), docs[text_column].alias("text"))
+    return pairs.mapInPandas(run, "id string, n_words long, at array<long>, gram array<long>")
+
+
+def in_order(hits: Column) -> Column:
+    """Most windows of a template that a passage holds in the template's order, each once."""
+    def longer(best: Column, hit: Column) -> Column:
+        place = hit["template_at"].cast("int")
+        before = F.coalesce(F.array_max(F.slice(best, 1, place)), F.lit(0))
+        return F.transform(best, lambda most, i: F.when(i == place, F.greatest(most, before + 1)).otherwise(most))
+
+    none = F.array_repeat(F.lit(0), F.col("template_grams").cast("int"))
+    return F.aggregate(F.array_sort(hits), none, longer, F.array_max)
 
 
 def license_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -81,7 +91,7 @@ def license_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Word windows join to template positions; hits on one diagonal (text minus
     template position) are counted, neighbouring diagonals are merged, and a
-    passage counts if it holds enough of the template.  ``score`` is the best
+    passage counts if it holds enough of the template's words in their order.  ``score`` is the best
     share held.  Null and empty texts have no words and no labels; repeated
     rows are reported each; no rows give no rows.
     """
@@ -94,25 +104,25 @@ def license_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .withColumn("diagonal", F.col("at") - F.col("template_at")))
     diagonals = (hits.repartition("row")
                  .groupBy("row", "id", "n_words", "template", "label", "phrase", "template_grams", "diagonal")
-                 .agg(F.countDistinct("template_at").alias("votes"), F.min("at").alias("first"),
-                      F.max("at").alias("last")))
+                 .agg(F.collect_list(F.struct("at", "template_at")).alias("hits"), F.min("at").alias("first")))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > GAP)
     merged = (diagonals.withColumn("passage", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
               .groupBy("row", "id", "n_words", "template", "label", "phrase", "template_grams", "passage")
-              .agg(F.sum("votes").alias("votes"), F.min("first").alias("first")))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("template_grams"))
-    found = merged.withColumn("share", F.coalesce(share, F.lit(0.0)))
+              .agg(F.flatten(F.collect_list("hits")).alias("hits"), F.min("first").alias("first")))
+    votes = F.size(F.array_distinct(F.transform("hits", lambda hit: hit["template_at"])))
+    enough = votes >= COVERAGE * F.col("template_grams")
+    found = merged.withColumn("share", F.when(enough, in_order(F.col("hits")) / F.col("template_grams")).otherwise(0.0))
     named = F.col("phrase") & (F.col("share") == 1)
     held = named | (~F.col("phrase") & (F.col("share") >= COVERAGE))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
-    return (found.groupBy("row", "id", "n_words")
+    return restored_id(found.groupBy("row", "id", "n_words")
             .agg(F.count(F.when(named, 1)).alias("n_base"),
                  F.min(F.when(named, F.col("first"))).alias("first_word"),
                  F.max(F.when(named, F.col("first"))).alias("last_word"),
                  labels(named).alias("base_labels"), labels(held).alias("labels"),
                  F.max(F.when(held, F.col("share")).otherwise(0.0)).alias("score"))
-            .drop("row").withColumnRenamed("id", id_column))
+            .drop("row"), docs, id_column)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -154,8 +154,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     folder = run_folder(spark, "fingerprints")
-    rows.mapInPandas(_fingerprints, f"id {kind}, n_shingles long, digest long, keys array<long>, minima binary") \
-        .write.parquet(f"{folder}/texts")
+    (rows.withColumn("id", F.col("id").cast("string"))
+     .mapInPandas(_fingerprints, "id string, n_shingles long, digest long, keys array<long>, minima binary")
+     .withColumn("id", F.col("id").cast(kind)).write.parquet(f"{folder}/texts"))
     prints = spark.read.parquet(f"{folder}/texts")
     (prints.where("id is not null and digest is not null").groupBy("digest")
      .agg(F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("minima").alias("minima"))
@@ -208,7 +209,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     left = docs.join(dropped, id_column, "left_anti").select(*docs.columns)
     copies = Window.partitionBy(id_column, F.xxhash64(text_column)).orderBy(id_column)
     single = F.col(id_column).isNull() | (F.trim(F.coalesce(text_column, F.lit(""))) == "")
-    return (left.withColumn("copy_", F.row_number().over(copies)).where(single | (F.col("copy_") == 1))
+    number = "_".join(["copy", *docs.columns])  # longer than any column's name
+    return (left.withColumn(number, F.row_number().over(copies)).where(single | (F.col(number) == 1))
             .select(*docs.columns))
 
 

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.tokens import tokenizer_file, word_tokenizer
-from riskframe.llm.words import blocks
+from riskframe.llm.words import blocks, exact_id, restored_id
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -82,7 +82,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
         for part in blocks(frames):
             flat, begin = encoder.encode(part["text"].tolist())
             ids += [np.append(flat[a:b], np.uint32(END_ID)) for a, b in zip(begin, begin[1:])]
-            names += [None if pd.isna(x) else x for x in part["id"]]
+            names += part["id"].tolist()
             total += len(flat) + len(part)
             if total >= GROUP_TOKENS:
                 out, base = packed(ids, names, base)
@@ -92,11 +92,10 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
             yield packed(ids, names, base)[0]
 
     definition = tokenizer_file(tokenizer)
-    kind = docs.schema[id_column].dataType.simpleString()
-    pairs = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    schema = (f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
+    pairs = docs.select(exact_id(docs[id_column]), docs[text_column].alias("text"))
+    schema = ("id string, start long, length long, ids_crc32 long, doc_tokens long, "
               "sequence_id long, offset long") + ", ids array<int>" * with_ids
-    return pairs.mapInPandas(run, schema).withColumnRenamed("id", id_column)
+    return restored_id(pairs.mapInPandas(run, schema), docs, id_column)
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:

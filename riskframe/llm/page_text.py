@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.llm.words import blocks
+from riskframe.llm.words import blocks, exact_id, restored_id
 
 FRAME, ARTICLE, FURNITURE = range(3)
 
@@ -54,6 +54,7 @@ class Page:
 def parse(source: str) -> Page:
     """Read a page as browsers do in the common cases: unclosed, misplaced and broken tags included."""
     page, stack, at, size = Page(), [0], 0, len(source)
+    opened, last_end = Counter(), source.rfind(">")
 
     def element(tag: str, attributes: str) -> int:
         page.tags.append(tag)
@@ -63,9 +64,12 @@ def parse(source: str) -> Page:
         return len(page.tags) - 1
 
     def close(names: tuple[str, ...], limits: tuple[str, ...]) -> None:
+        if not any(opened[name] for name in names):
+            return
         for i in range(len(stack) - 1, 0, -1):
             tag = page.tags[stack[i]]
             if tag in names:
+                opened.subtract(page.tags[k] for k in stack[i:])
                 del stack[i:]
                 return
             if tag in limits:
@@ -83,7 +87,7 @@ def parse(source: str) -> Page:
             end = source.find("-->", start + 4)
             at = size if end < 0 else end + 3
             continue
-        tag = _TAG.match(source, start)
+        tag = _TAG.match(source, start) if start < last_end else None
         if not tag:
             if source[start + 1:start + 2] in ("!", "?", "/"):
                 end = source.find(">", start)
@@ -110,6 +114,7 @@ def parse(source: str) -> Page:
             at = source.find(">", end.start()) + 1 or size if end else size
         elif name not in VOID and not attributes.endswith("/"):
             stack.append(number)
+            opened[name] += 1
     return page
 
 
@@ -269,10 +274,10 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
             yield pd.DataFrame({"id": part["id"], "url": part["url"], "text": texts, "n_chars": list(map(len, texts))})
 
     model = trained_model()
-    id_kind, url_kind = (pages.schema[c].dataType.simpleString() for c in (id_column, url_column))
-    columns = pages.select(pages[id_column].alias("id"), pages[url_column].alias("url"), pages[html_column].alias("html"))
-    return (columns.mapInPandas(run, f"id {id_kind}, url {url_kind}, text string, n_chars long")
-            .withColumnsRenamed({"id": id_column, "url": url_column}))
+    url_kind = pages.schema[url_column].dataType.simpleString()
+    columns = pages.select(exact_id(pages[id_column]), pages[url_column].alias("url"), pages[html_column].alias("html"))
+    found = columns.mapInPandas(run, f"id string, url {url_kind}, text string, n_chars long")
+    return restored_id(found, pages, id_column).withColumnRenamed("url", url_column)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

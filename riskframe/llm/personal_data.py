@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.chain_field import ChainField
-from riskframe.llm.words import blocks
+from riskframe.llm.words import blocks, exact_id, restored_id
 
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[str, int, int]
@@ -252,11 +252,9 @@ def personal_data_report(docs: DataFrame, id_column: str = "doc_id",
             yield out
 
     model = trained_field()
-    kind = docs.schema[id_column].dataType.simpleString()
     counts = ", ".join(f"n_{k} long" for k in KINDS)
-    pairs = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    return (pairs.mapInPandas(run, f"id {kind}, {counts}, base_sha256 string, spans string")
-            .withColumnRenamed("id", id_column))
+    pairs = docs.select(exact_id(docs[id_column]), docs[text_column].alias("text"))
+    return restored_id(pairs.mapInPandas(run, f"id string, {counts}, base_sha256 string, spans string"), docs, id_column)
 
 
 def masked(text: str, spans: list[Span]) -> str:

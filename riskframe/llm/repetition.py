@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.llm.words import blocks, split_words
+from riskframe.llm.words import blocks, exact_id, restored_id, split_words
 
 #: Repeats of fewer words are ordinary phrases and cover nothing.
 MIN_REPEAT = 8
@@ -124,10 +124,8 @@ def repetition_report(docs: DataFrame, id_column: str = "doc_id",
             yield judge(measure(part["text"].tolist())).assign(id=part["id"])[names]
 
     names = ["id", *(c.split()[0] for c in COLUMNS.split(", "))]
-    pairs = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (pairs.mapInPandas(run, f"id {kind}, {COLUMNS}")
-            .withColumnRenamed("id", id_column))
+    pairs = docs.select(exact_id(docs[id_column]), docs[text_column].alias("text"))
+    return restored_id(pairs.mapInPandas(run, f"id string, {COLUMNS}"), docs, id_column)
 
 
 def drop_repetitive(docs: DataFrame, text_column: str = "text") -> DataFrame:

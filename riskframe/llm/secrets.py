@@ -7,6 +7,7 @@ is a secret if the first model explains it far better than the second.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,9 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Log-likelihood ratio from which a string counts as random: secrets are about one in 100,000 strings.
 THRESHOLD = 11.5
 
+#: Matches whose places are counted together.
+RUN = 256
+
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 #: Words of which the labelled ordinary identifiers are put together.
@@ -89,10 +93,16 @@ def train_ratios(samples: DataFrame) -> list[float]:
 def log_ratio(string: Column, ratios: list[float]) -> Column:
     """How much better the random model explains a string of the alphabet, in natural logarithms."""
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substring(string, i, 1))
-    steps = F.sequence(F.lit(1), F.length(string) - 1)
-    return F.aggregate(steps, F.lit(0.0), lambda total, i: total + F.element_at(
-        table, (place(i) - 1) * len(ALPHABET) + place(i + 1)))
+    places = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total"))
+    ratio = lambda done, c: F.when(done["last"] > 0, F.element_at(table, (done["last"] - 1) * len(ALPHABET) + c))
+    return F.aggregate(F.filter(places, lambda c: c > 0), start, lambda done, c: F.struct(
+        c.alias("last"), (done["total"] + F.coalesce(ratio(done, c), F.lit(0.0))).alias("total")), lambda x: x["total"])
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -103,7 +113,8 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
     every = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), every(0).alias("whole"), every(group).alias("value"))
     kind = "array<struct<start:int,end:int,value:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
+    none = F.array().cast(kind)
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
     def step(done: Column, part: Column) -> Column:
         begin = done["at"] + F.length(part["gap"])
@@ -112,8 +123,21 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
         return F.struct(end.alias("at"), F.when(part["whole"].isNull(), done["found"]).otherwise(
             F.concat(done["found"], F.array(span))).alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda x: x["found"])) \
-        .otherwise(F.array().cast(kind))
+    def moved(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"].alias("value"))
+
+    def joined(done: Column, run: Column) -> Column:
+        return F.struct((done["at"] + run["at"]).alias("at"), F.concat(done["begins"], F.array(done["at"])).alias("begins"))
+
+    # Lists grow by copying, so places are counted within short runs of matches, and then the runs are moved.
+    runs = lambda every: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(every) - 1) / RUN).cast("int")),
+        lambda i: F.aggregate(F.slice(every, i * RUN + 1, F.lit(RUN)), start, step))
+    begins = lambda found: F.aggregate(found, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
+                                       joined, lambda x: x["begins"])
+    placed = bound(bound(parts, runs), lambda found: F.flatten(F.zip_with(
+        found, begins(found), lambda run, begin: F.transform(run["found"], lambda span: moved(span, begin)))))
+    return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:

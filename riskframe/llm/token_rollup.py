@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.tokens import tokenizer_file, word_tokenizer
 from riskframe.llm.words import blocks
-from riskframe.session import run_folder
 
 KEYS = ["source", "lang", "tokenizer"]
 SUMS = ["documents", "tokens"]
@@ -88,10 +87,3 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     return (rows.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in SUMS))
             .where("documents <> 0 or tokens <> 0"))
 
-
-def document_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Totals of a new rollup after the documents under ``root`` arrive as one batch of inserts."""
-    folder = run_folder(spark, "token-rollup")
-    changes = signed_changes(None, spark.read.parquet(f"{root}/documents.parquet"))
-    commit_batch(spark, folder, "documents", token_deltas(changes))
-    return token_totals(spark, folder)

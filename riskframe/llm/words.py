@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 
 #: Bytes of text handled at once; one longer text makes a block of its own.
 BLOCK_BYTES = 1 << 20
@@ -55,6 +56,16 @@ def blocks(frames: Iterable[pd.DataFrame], column: str = "text",
                 yield frame.iloc[a:b].reset_index(drop=True)
 
 
+def exact_id(column: Column) -> Column:
+    """An id as text: pandas turns whole numbers beside nulls into rounded ones."""
+    return column.cast("string").alias("id")
+
+
+def restored_id(found: DataFrame, docs: DataFrame, id_column: str) -> DataFrame:
+    """Give the ids of results the type and name that they have in ``docs``."""
+    return found.withColumn("id", found["id"].cast(docs.schema[id_column].dataType)).withColumnRenamed("id", id_column)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, list[str]]]:
     """Ids, as Arrow holds them, and texts of blocks with about ``size`` bytes of text.
 

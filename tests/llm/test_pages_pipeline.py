@@ -38,6 +38,14 @@ def test_odd_pages(spark):
     assert main_text(pages.where("false")).count() == 0
 
 
+def test_long_broken_pages_take_little_time(spark):
+    """Half a megabyte each of open tags, deep nesting and unmatched ends; quadratic work would take hours."""
+    pages = ["<a " * 170_000, "<div>" * 50_000 + "</p>" * 50_000 + "text", "<p>one</p>" * 50_000]
+    pages = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages * 2)], "page_id long, url string, html string")
+    texts = [r["text"] for r in main_text(pages).orderBy("page_id").collect()]
+    assert texts[:3] == texts[3:]
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, root_odd, odd_docs):
     docs = spark.read.parquet(f"{root_odd}/documents.parquet")
     columns, before = docs.columns, docs.count()

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from riskframe.llm.decontamination import benchmark_passages, drop_contaminated, edit_match
-from riskframe.llm.licenses import license_report
+from riskframe.llm.licenses import PHRASES, license_report
 
 WORDS = [a + b + c for a in "bdfgklmn" for b in "aeiou" for c in "rstlnx"]
 
@@ -56,3 +56,36 @@ def test_license_phrases_and_notices(spark, odd_docs, no_docs):
     assert out["first_word"].tolist()[:2] == [1, 0] and out["last_word"].tolist()[:2] == [5, 6]
     assert license_report(odd_docs).where("labels = '' and score = 0").count() == 8
     assert license_report(no_docs).count() == 0
+
+
+def test_short_items_are_found_unedited(spark):
+    items = spark.createDataFrame([(1, "Who was the first king"), (2, "the end"), (3, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so who was the first king, then"), (2, "who was the king"), (3, "in the end"),
+                                  (4, "The end."), (5, "x who was the first king who was the first king")],
+                                 "doc_id long, text string")
+    found = {tuple(r) for r in benchmark_passages(docs, items).collect()}
+    assert found == {(1, 1, 1, 6, 0), (4, 2, 0, 2, 0), (5, 1, 1, 6, 0)}
+    assert sorted(r["doc_id"] for r in drop_contaminated(docs, items).collect()) == [2, 3]
+
+
+def test_repeated_words_of_a_notice_are_no_notice(spark):
+    texts = ["general public license " * 6, "under the terms " * 8, "license public general gnu the of terms the under " * 3,
+             "you agree to use it under the terms of the GNU Lesser General Public License today"]
+    out = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["labels"] for r in out.orderBy("doc_id").collect()] == ["", "", "", "lgpl"]
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    """Texts of words that the phrases are made of; all are invented."""
+    rng, phrases = random.Random(9), {k: v for k, v in PHRASES.items()}
+    words = sorted({w for p in phrases for w in p.split()})
+    texts = [" ".join(rng.choice([rng.choice(words), *phrases]) for _ in range(rng.randint(0, 30))) for _ in range(300)]
+    out = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in out:
+        split = texts[row["doc_id"]].split()
+        places = [(i, phrases[p]) for p in phrases for i in range(len(split))
+                  if split[i:i + len(p.split())] == p.split()]
+        assert row["n_base"] == len(places) and row["n_words"] == len(split)
+        assert (row["first_word"], row["last_word"]) == (
+            (min(places)[0], max(places)[0]) if places else (None, None))
+        assert row["base_labels"] == ",".join(sorted({label for _, label in places}))

@@ -39,3 +39,14 @@ def test_random_strings_are_added_and_names_are_not(spark, ratios, odd_docs, no_
     assert row["spans"] == "random:4:36"
     assert secret_report(odd_docs, ratios).where("spans = ''").count() == 8
     assert secret_report(no_docs, ratios).count() == 0
+
+
+def test_long_texts_take_little_time(spark, ratios):
+    """An embedded picture of 300 kB and 20,000 made-up tokens; quadratic work would take many minutes."""
+    rng = random.Random(8)
+    picture = "".join(rng.choices("ABCDEFghijkl0123456789+/", k=300_000))
+    many = "token=abcdefgh1 " * 20_000
+    docs = spark.createDataFrame([(1, "see " + picture), (2, many)], "doc_id long, text string")
+    first, second = secret_report(docs, ratios).orderBy("doc_id").collect()
+    assert first["spans"] == "random:4:300004" and second["n_assign"] == 20_000
+    assert second["spans"].endswith(f"assign:{16 * 19_999}:{16 * 19_999 + 15}")
