@@ -33,8 +33,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and bring the texts' lengths up to date."""
-    return mask_personal_data(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Mask personal data and bring the texts' lengths, where the table has them, up to date."""
+    masked = mask_personal_data(docs)
+    lengths = {"n_chars": F.coalesce(F.length("text").cast("long"), "n_chars")} if "n_chars" in docs.columns else {}
+    return masked.withColumns(lengths)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
