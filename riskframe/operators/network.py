@@ -1,13 +1,11 @@
 """Data-parallel training of small feed-forward networks on Spark.
 
-Rows stay on the executors.  A training round broadcasts the current
-weights; every partition runs a few epochs of mini-batch Adam on its own
-rows (NumPy, inside ``mapInPandas``) and returns its weights and row count;
-the driver averages the weights, weighted by rows (local SGD with model
-averaging).  The same pass reports each partition's loss at the starting
-weights, so one job per round gives both the update and the loss history.
-The round with the best validation loss is kept.  Only weights travel: their
-size is fixed by the architecture, not by the data.
+Rows stay on the executors, as blocks of arrays.  An epoch sends the current
+weights to every task, which adds up the loss and its gradient over its blocks;
+the driver takes a quasi-Newton step (L-BFGS) on the total.  So training does
+not depend on how rows are spread.  The epoch with the best validation loss is
+kept.  Only weights and gradients travel: their size is fixed by the
+architecture, not by the data.
 
 The network maps features ``x`` to ``eta = offset + net(x)`` with tanh hidden
 layers and a linear output; the prediction is ``exp(eta)``.  Losses are the
@@ -17,11 +15,11 @@ Poisson deviance (counts with exposure in the offset) or the gamma deviance
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,129 +72,143 @@ def forward(layers, x: np.ndarray, upto: int | None = None):
     return acts
 
 
-def unit_losses(layers, x, y, offset, kind: str) -> np.ndarray:
-    """Per-row unit deviance at the given weights."""
-    eta = offset + forward(layers, x)[-1][:, 0]
+def deviance_and_slope(eta, y, weight, kind: str) -> tuple[float, np.ndarray]:
+    """Summed deviance of log predictions, and its derivative by each of them."""
     mu = np.exp(np.clip(eta, -30, 30))
     if kind == "poisson":
         with np.errstate(divide="ignore", invalid="ignore"):
             t = np.where(y > 0, y * np.log(y / mu), 0.0)
-        return 2.0 * (mu - y + t)
-    return 2.0 * ((y - mu) / mu + np.log(mu / y))
+        return 2.0 * np.sum(weight * (mu - y + t)), 2.0 * weight * (mu - y)
+    return 2.0 * np.sum(weight * ((y - mu) / mu + np.log(mu / y))), 2.0 * weight * (1.0 - y / mu)
 
 
-def loss_and_grad(layers, x, y, offset, weight, kind: str):
-    """Summed loss and its gradient for a batch."""
-    acts = forward(layers, x)
-    eta = offset + acts[-1][:, 0]
-    mu = np.exp(np.clip(eta, -30, 30))
-    if kind == "poisson":
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t = np.where(y > 0, y * np.log(y / mu), 0.0)
-        loss = 2.0 * np.sum(weight * (mu - y + t))
-        d = 2.0 * weight * (mu - y)
-    else:
-        loss = 2.0 * np.sum(weight * ((y - mu) / mu + np.log(mu / y)))
-        d = 2.0 * weight * (1.0 - y / mu)
+def backward(layers, acts, delta: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Gradients of all layers, and by the inputs, from those by the outputs."""
     grads = []
-    delta = d[:, None]
     for k in range(len(layers) - 1, -1, -1):
-        w, _ = layers[k]
         grads.append((acts[k].T @ delta, delta.sum(0)))
+        delta = delta @ layers[k][0].T
         if k > 0:
-            delta = (delta @ w.T) * (1.0 - acts[k] ** 2)
-    return loss, list(reversed(grads))
+            delta = delta * (1.0 - acts[k] ** 2)
+    return list(reversed(grads)), delta
 
 
-def _local_train(layers, x, y, offset, weight, kind, epochs, batch, lr, seed):
-    n = len(y)
-    if n == 0:
-        return layers
-    rng = np.random.default_rng(seed)
-    m = [(np.zeros_like(w), np.zeros_like(b)) for w, b in layers]
-    v = [(np.zeros_like(w), np.zeros_like(b)) for w, b in layers]
-    t = 0
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    layers = [(w.copy(), b.copy()) for w, b in layers]
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for s in range(0, n, batch):
-            idx = order[s:s + batch]
-            _, grads = loss_and_grad(layers, x[idx], y[idx], offset[idx], weight[idx], kind)
-            t += 1
-            for k, ((w, b), (gw, gb)) in enumerate(zip(layers, grads)):
-                gw, gb = gw / len(idx), gb / len(idx)
-                mw, mb = m[k]
-                vw, vb = v[k]
-                mw, mb = b1 * mw + (1 - b1) * gw, b1 * mb + (1 - b1) * gb
-                vw, vb = b2 * vw + (1 - b2) * gw * gw, b2 * vb + (1 - b2) * gb * gb
-                m[k], v[k] = (mw, mb), (vw, vb)
-                c1, c2 = 1 - b1 ** t, 1 - b2 ** t
-                w = w - lr * (mw / c1) / (np.sqrt(vw / c2) + eps)
-                b = b - lr * (mb / c1) / (np.sqrt(vb / c2) + eps)
-                layers[k] = (w, b)
-    return layers
-
-
-def _arrays(pdf: pd.DataFrame):
-    x = np.stack(pdf["x"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
-    return (x, pdf["y"].to_numpy(float), pdf["offset"].to_numpy(float),
-            pdf["weight"].to_numpy(float), pdf["valid"].to_numpy(bool))
-
-
-def train_network(rows: DataFrame, net: Network, kind: str = "poisson", rounds: int = 30,
-                  local_epochs: int = 2, batch: int = 256, lr: float = 0.002,
-                  seed: int = 0) -> Network:
-    """Train on rows with ``x`` (array), ``y``, ``offset``, ``weight`` and ``valid`` (bool).
-
-    Validation rows are scored but not trained on; the weights of the round
-    with the lowest validation loss are returned, with the per-round history
-    ``(round, training loss, validation loss)`` (mean unit deviances).
+def loss_and_grad(layers, x, y, offset, weight, kind: str):
+    """Summed loss and its gradient for a batch."""
+    acts = forward(layers, x)
+    loss, d = deviance_and_slope(offset + acts[-1][:, 0], y, weight, kind)
+    return loss, backward(layers, acts, d[:, None])[0]
+
+
+def flattened(layers) -> np.ndarray:
+    return np.concatenate([np.concatenate([w.ravel(), b]) for w, b in layers])
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Training rows as packed arrays, one row per batch."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                x = batch.column("x").flatten().to_numpy(zero_copy_only=False)
+                rest = [batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in _COLUMNS]
+                yield pa.RecordBatch.from_pylist([{"x": x.tobytes(), "rest": np.array(rest).tobytes()}])
+
+    number = [F.col(c).cast("double").alias(c) for c in _COLUMNS]
+    return rows.select(F.col("x").cast("array<double>").alias("x"), *number).mapInArrow(run, "x binary, rest binary")
+
+
+_COLUMNS = ["y", "offset", "weight", "valid"]
+#: Loss and flat gradient of (weights, x, y, offset, weight).
+Terms = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[float, np.ndarray]]
+
+
+def descend(rows: DataFrame, terms: Terms, start: np.ndarray, epochs: int, l2: float = 1e-4, patience: int = 15,
+            memory: int = 10) -> tuple[np.ndarray, list[tuple[int, float, float]]]:
+    """Lower the mean loss of all training rows by L-BFGS, one step per epoch.
+
+    ``rows`` hold ``x``, ``y``, ``offset``, ``weight`` and ``valid``.  Rows
+    marked ``valid`` choose the epoch to keep, after the first one, and end
+    training when they have not improved for ``patience`` epochs; without such
+    rows the last epoch counts.  ``l2`` pulls weights towards their start.
+    Returns the weights and (epoch, training loss, validation loss) of all epochs.
     """
-    data = rows.select("x", "y", "offset", "weight", "valid").persist()
+    blocks = _blocks(rows).persist()
+
+    def total(theta: np.ndarray) -> tuple[float, np.ndarray, float]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(4 + len(theta))
+            for batch in batches:
+                for row in batch.to_pylist():
+                    y, offset, weight, valid = np.frombuffer(row["rest"]).reshape(len(_COLUMNS), -1)
+                    x = np.frombuffer(row["x"]).reshape(len(y), -1)
+                    for own, at in ((valid == 0, 0), (valid > 0, 2)):
+                        if own.any():
+                            loss, slope = terms(theta, x[own], y[own], offset[own], weight[own])
+                            sums[at:at + 2] += loss, weight[own].sum()
+                            sums[4:] += slope if at == 0 else 0.0
+            yield pa.RecordBatch.from_pylist([{"sums": sums.tobytes()}])
+
+        parts = blocks.mapInArrow(run, "sums binary").collect()
+        sums = sum((np.frombuffer(p["sums"]) for p in parts), np.zeros(4 + len(theta)))
+        size = max(sums[1], 1e-12)
+        pull = theta - start
+        losses.append((sums[0] / size, sums[2] / sums[3] if sums[3] else 0.0))
+        return sums[0] / size + l2 * pull @ pull, sums[4:] / size + 2 * l2 * pull, float(sums[3])
+
+    losses: list[tuple[float, float]] = []
+    theta = kept = start
+    value, slope, held_out = total(theta)
+    history, best, best_epoch, steps = [(0, *map(float, losses[-1]))], np.inf, 0, []
+    for epoch in range(1, epochs + 1):
+        direction = _quasi_newton(slope, steps)
+        if slope @ direction >= 0:
+            steps, direction = [], -slope
+        size = 1.0 if steps else min(1.0, 0.1 / max(np.abs(slope).max(), 1e-12))
+        for _ in range(12):
+            tried = theta + size * direction
+            new, new_slope, _ = total(tried)
+            if new <= value + 1e-4 * size * (slope @ direction):
+                break
+            size /= 3
+        else:
+            break
+        steps = [*steps, (tried - theta, new_slope - slope)][-memory:]
+        done = value - new < 1e-9 * abs(value)
+        theta, value, slope = tried, new, new_slope
+        history.append((epoch, *map(float, losses[-1])))
+        if not held_out or losses[-1][1] < best:
+            best, best_epoch, kept = losses[-1][1], epoch, theta
+        if done or epoch - best_epoch >= patience:
+            break
+    blocks.unpersist()
+    return kept, history
+
+
+def _quasi_newton(slope: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Minus the slope times an inverse Hessian that agrees with the latest steps."""
+    steps = [(s, y) for s, y in steps if s @ y > 1e-12]
+    q, shares = slope.copy(), []
+    for s, y in reversed(steps):
+        shares.append((s @ q) / (s @ y))
+        q -= shares[-1] * y
+    if steps:
+        s, y = steps[-1]
+        q *= (s @ y) / (y @ y)
+    for (s, y), share in zip(steps, reversed(shares)):
+        q += (share - (y @ q) / (s @ y)) * s
+    return -q
+
+
+def train_network(rows: DataFrame, net: Network, kind: str = "poisson", epochs: int = 80, l2: float = 1e-4) -> Network:
+    """Train a network; its history holds each epoch's mean training and validation deviance."""
     shapes = net.shapes()
-    current = net.layers
-    best = (np.inf, current)
-    history = []
-    for r in range(rounds + 1):
-        flat = np.concatenate([np.concatenate([w.ravel(), b]) for w, b in current])
-        train_now = r < rounds
-
-        def run(batches, flat=flat, r=r, train_now=train_now):
-            from pyspark import TaskContext
-            layers = unflatten(flat, shapes)
-            parts = [p for p in batches if len(p)]
-            if not parts:
-                return
-            x, y, off, wt, valid = _arrays(pd.concat(parts, ignore_index=True))
-            tr = ~valid
-            lt, _ = loss_and_grad(layers, x[tr], y[tr], off[tr], wt[tr], kind) if tr.any() else (0.0, None)
-            lv, _ = loss_and_grad(layers, x[valid], y[valid], off[valid], wt[valid], kind) \
-                if valid.any() else (0.0, None)
-            new = layers
-            if train_now and tr.any():
-                pid = TaskContext.get().partitionId()
-                new = _local_train(layers, x[tr], y[tr], off[tr], wt[tr], kind, local_epochs,
-                                   batch, lr, seed * 1_000_003 + r * 7919 + pid)
-            nflat = np.concatenate([np.concatenate([w.ravel(), b]) for w, b in new])
-            yield pd.DataFrame({"p": [nflat.tolist()], "n": [float(tr.sum())],
-                                "lt": [float(lt)], "lv": [float(lv)],
-                                "wt": [float(wt[tr].sum())],
-                                "wv": [float(wt[valid].sum())]})
-
-        out = data.mapInPandas(run, "p array<double>, n double, lt double, lv double, "
-                                    "wt double, wv double").collect()
-        n = sum(o["n"] for o in out)
-        train_loss = sum(o["lt"] for o in out) / max(sum(o["wt"] for o in out), 1e-12)
-        valid_loss = sum(o["lv"] for o in out) / max(sum(o["wv"] for o in out), 1e-12)
-        history.append((r, float(train_loss), float(valid_loss)))
-        if valid_loss < best[0]:
-            best = (valid_loss, current)
-        if train_now and n > 0:
-            avg = sum(np.array(o["p"]) * o["n"] for o in out if o["n"] > 0) / n
-            current = unflatten(avg, shapes)
-    data.unpersist()
-    return Network(best[1], history)
+
+    def terms(theta, x, y, offset, weight):
+        loss, grads = loss_and_grad(unflatten(theta, shapes), x, y, offset, weight, kind)
+        return loss, flattened(grads)
+
+    theta, history = descend(rows, terms, net.flat(), epochs, l2)
+    return Network(unflatten(theta, shapes), history)
 
 
 def score_network(rows: DataFrame, net: Network, keep: Sequence[str],

@@ -3,9 +3,9 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskframe.operators.network import init_network, loss_and_grad
+from riskframe.operators.network import init_network, loss_and_grad, score_network
 from riskframe.plans import networks as N
-from riskframe.plans.glm import poisson_glm
+from riskframe.plans.glm import gamma_glm, poisson_glm, severity_rows
 
 
 def test_gradients_match_finite_differences():
@@ -31,7 +31,7 @@ def test_gradients_match_finite_differences():
 
 
 def test_cann_without_training_is_the_glm(spark, root_small):
-    got = N.cann(spark, root_small, rounds=0).toPandas().set_index("IDpol").sort_index()
+    got = N.cann(spark, root_small, epochs=0).toPandas().set_index("IDpol").sort_index()
     glm = poisson_glm(spark, root_small).toPandas().set_index("IDpol").sort_index()
     assert np.allclose(got.loc[glm.index, "mu"], glm.mu, rtol=1e-9)
 
@@ -44,10 +44,37 @@ def test_last_layer_glm_balances(spark, root_small):
     assert math.isclose(t["m"], t["y"], rel_tol=1e-6)
 
 
-def test_frequency_network_balances_within_five_percent(spark, root_small):
-    import tempfile
-    got = N.frequency_network_job(spark, root_small, tempfile.mkdtemp(prefix="net-"))
-    rows = N.network_rows(spark, root_small).select("IDpol", "y")
-    t = got.join(rows, "IDpol").filter(F.col("split") == "train").agg(
-        F.sum("mu").alias("m"), F.sum("y").alias("y")).first()
-    assert abs(t["m"] / t["y"] - 1) < 0.05
+def deviance(y, mu):
+    return 2 * np.mean(mu - y + np.where(y > 0, y * np.log(np.maximum(y, 1) / mu), 0.0))
+
+
+def test_frequency_network_meets_the_glm_and_can_be_loaded(spark, root_small, tmp_path):
+    got = N.frequency_network_job(spark, root_small, str(tmp_path)).toPandas()
+    data = N.network_rows(spark, root_small)
+    both = got.merge(data.select("IDpol", "y").toPandas(), on="IDpol") \
+        .merge(poisson_glm(spark, root_small).select("IDpol", F.col("mu").alias("glm")).toPandas(), on="IDpol")
+    test, train = both[both.split == "test"], both[both.split == "train"]
+    assert abs(train.mu.sum() / train.y.sum() - 1) < 0.05
+    assert deviance(test.y, test.mu) <= 1.01 * deviance(test.y, test.glm)
+    history = spark.read.parquet(f"{tmp_path}/loss_history").toPandas().sort_values("epoch")
+    assert list(history.epoch) == list(range(len(history))) and history.train_loss.iloc[-1] < history.train_loss.iloc[0]
+    again = score_network(data, N.load_network(spark, str(tmp_path)), ["IDpol"]).toPandas().set_index("IDpol")
+    assert np.allclose(np.exp(again.eta.loc[got.IDpol]), got.mu)
+
+
+def test_cann_corrects_the_glm(spark, root_small):
+    glm = poisson_glm(spark, root_small).toPandas().set_index("IDpol")
+    got = N.cann(spark, root_small).toPandas().set_index("IDpol")
+    y = N.network_rows(spark, root_small).select("IDpol", "y").toPandas().set_index("IDpol").y
+    test = got.index[got.split == "test"]
+    assert not np.allclose(got.mu, glm.mu.loc[got.index], rtol=1e-4)
+    assert deviance(y[test], got.mu[test]) <= 1.002 * deviance(y[test], glm.mu[test])
+
+
+def test_severity_network_meets_the_gamma_glm(spark, root_small):
+    claims = severity_rows(spark, root_small).select("ClaimNumber", "Claim").toPandas().set_index("ClaimNumber").Claim
+    loss = {}
+    for name, job in (("network", N.severity_network), ("glm", gamma_glm)):
+        got = job(spark, root_small).filter("split = 'test'").toPandas().set_index("ClaimNumber").mu
+        loss[name] = np.mean(2 * (claims[got.index] / got - 1 - np.log(claims[got.index] / got)))
+    assert loss["network"] <= 1.02 * loss["glm"], loss
