@@ -37,15 +37,15 @@ class Network:
 
 
 def init_network(n_in: int, hidden: Sequence[int], seed: int = 0, out_bias: float = 0.0,
-                 zero_output: bool = False) -> Network:
+                 zero_output: bool = False, outputs: int = 1) -> Network:
     rng = np.random.default_rng(seed)
-    sizes = [n_in, *hidden, 1]
+    sizes = [n_in, *hidden, outputs]
     layers = []
     for a, b in zip(sizes[:-1], sizes[1:]):
         limit = np.sqrt(6.0 / (a + b))
         layers.append((rng.uniform(-limit, limit, size=(a, b)), np.zeros(b)))
     w, _ = layers[-1]
-    layers[-1] = (np.zeros_like(w) if zero_output else w, np.array([out_bias]))
+    layers[-1] = (np.zeros_like(w) if zero_output else w, np.full(outputs, out_bias))
     return Network(layers)
 
 
