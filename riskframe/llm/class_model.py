@@ -29,15 +29,17 @@ ENDINGS = 511
 UNITS = OWN_UNITS + ENDINGS + 1
 END = UNITS - 1  # what closes a text
 #: Most frequent words whose counts and classes every task holds; those of the rest are joined.
-HELD_COUNTS = 1_500_000
+HELD_COUNTS = 1_000_000
 #: Parallel moves of all words that are not exchanged.
 SWEEPS = 2
 #: Stands for the class of a word that a task does not hold.
 OPEN = 127
+#: Different words that a task counts before it sends them.
+COUNTED_WORDS = 150_000
 #: Words of a task whose neighbours are summed before they are sent.
-SUMMED_WORDS = 400_000
+SUMMED_WORDS = 150_000
 #: Different pairs of units that a task sums before it sends them.
-SUMMED_PAIRS = 500_000
+SUMMED_PAIRS = 250_000
 
 
 def ending(block: WordBlock) -> np.ndarray:
@@ -56,10 +58,10 @@ def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, first, counts = np.unique(block.hash, return_index=True, return_counts=True)
         held.append(pd.DataFrame({"word": hashes.view(np.int64), "ending": ending(block)[first], "n": counts}))
         rows += len(hashes)
-        if rows > 800_000:
+        if rows > 2 * COUNTED_WORDS:
             held = [pd.concat(held).groupby("word", as_index=False).agg({"ending": "first", "n": "sum"})]
             rows = len(held[0])
-            if rows > 400_000:
+            if rows > COUNTED_WORDS:
                 yield held.pop()
                 rows = 0
     if held:
@@ -284,7 +286,9 @@ def neighbours(texts: DataFrame, classes: Classes, exchanged: np.ndarray, comple
         held, size = [], 0
         for codes, rest in code_blocks(batches):
             groups = classes.of(codes)
-            around = np.append(classes.held.known, 0)[np.maximum(codes, 0)]
+            around = np.zeros(len(codes), np.int64)
+            held_here = (codes >= 0) & (codes < len(classes.held.known))
+            around[held_here] = classes.held.known[codes[held_here]]
             around[codes < 0] = rest
             at = np.flatnonzero((codes < 0) | ~exchanged[np.maximum(codes, 0)])
             for side, step in ((0, -1), (CLASSES, 1)):
