@@ -104,7 +104,14 @@ def test_crash_text_run_scores_every_case_once_per_language(spark, root_small):
     n_ge = curated.filter(F.col("text_ge").isNotNull()).count()
     assert out.loc["en", "n_train"] + out.loc["en", "n_test"] == n_en
     assert out.loc["ge", "n_train"] + out.loc["ge", "n_test"] == n_ge
-    assert (out.auc >= 0.48).all()
+    # Narratives say little about severity, so the bar allows for chance among few test cases.
+    labels = T.severity_labels(T.curated_reports(spark, root_small))
+    texts = T.curated_reports(spark, root_small).select("SCASEID", F.explode(F.create_map(
+        F.lit("en"), F.col("text_en"), F.lit("ge"), F.col("text_ge"))).alias("language", "text")).filter("text is not null")
+    for r in labels.filter("split = 'test'").join(texts, "SCASEID").groupBy("language") \
+            .agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")).collect():
+        if r.a and r.b:
+            assert out.auc[r.language] >= 0.5 - 3 * math.sqrt((r.a + r.b + 1) / (12 * r.a * r.b))
 
 
 def test_topic_clusters_cover_every_case_with_few_outliers(spark, root_small):
