@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,8 +163,8 @@ def kernel_density_of(prepared: DataFrame, points: int = 512) -> DataFrame:
     """Gaussian kernel density of ln(Claim) on a grid, beside the fitted normal density.
 
     The bandwidth needs the interquartile range, taken from exact quantiles.
-    Each row adds its kernel to every grid point inside the aggregation, so
-    only ``points`` partial sums per task are shuffled.
+    Tasks add up the kernels of their rows at every grid point, so only
+    ``points`` sums per task are shuffled.
     """
     x = prepared.filter(F.col("Claim") > 0).select(F.ln("Claim").alias("x"))
     q = exact_quantiles(x, "x", [0.25, 0.75]).groupBy().pivot("prob", [0.25, 0.75]).agg(
@@ -177,11 +178,19 @@ def kernel_density_of(prepared: DataFrame, points: int = 512) -> DataFrame:
     p = p.withColumn("a", F.col("lo") - 3 * F.col("h")) \
         .withColumn("step", ((F.col("hi") + 3 * F.col("h")) - F.col("a")) / (points - 1))
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
-    rows = x.crossJoin(F.broadcast(p.select("h", "a", "step")))
-    rows = rows.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"),
-                       "x", "h", "a", "step")
-    u = (F.col("a") + F.col("i") * F.col("step") - F.col("x")) / F.col("h")
-    dens = rows.groupBy("i").agg(F.sum(F.exp(-0.5 * u * u)).alias("_s"))
+    start, step, width = p.select("a", "step", "h").first()
+
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grid, sums = None, np.zeros(points)
+        for batch in batches:
+            values = batch.column(0).to_numpy(zero_copy_only=False)
+            for at in range(0, len(values), 2_000):
+                grid = start + np.arange(points) * step if grid is None else grid
+                sums += np.exp(-0.5 * ((grid - values[at:at + 2_000, None]) / width) ** 2).sum(0)
+        if grid is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(points, dtype=np.int32)), pa.array(sums)], ["i", "s"])
+
+    dens = x.mapInArrow(kernels, "i int, s double").groupBy("i").agg(F.sum("s").alias("_s"))
     out = dens.crossJoin(F.broadcast(p))
     point = F.col("a") + F.col("i") * F.col("step")
     z = (point - F.col("m")) / F.col("sd")
@@ -197,14 +206,25 @@ def kernel_density(spark: SparkSession, root: str) -> DataFrame:
 SPEARMAN_COLUMNS = ["Claim", "Age", "WeeklyWages", "HoursWorkedPerWeek", "RepDelay", "AccHour"]
 
 
-def spearman_matrix_of(prepared: DataFrame, columns=SPEARMAN_COLUMNS) -> DataFrame:
-    """Rank correlation with mid-ranks for ties, from MLlib's distributed ranking."""
-    rows = prepared.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
-    vec = VectorAssembler(inputCols=columns, outputCol="_v").transform(rows).select("_v")
-    m = Correlation.corr(vec, "_v", "spearman").first()[0].toArray()
-    spark = prepared.sparkSession
-    data = [(a, b, float(m[i, j])) for i, a in enumerate(columns) for j, b in enumerate(columns)]
-    return spark.createDataFrame(data, "a string, b string, rho double")
+def spearman_matrix_of(prepared: DataFrame, columns=SPEARMAN_COLUMNS, key: str = "ClaimNumber") -> DataFrame:
+    """Rank correlation with mid-ranks for ties, over rows without nulls.
+
+    Ranks come from the number of rows per value, so rows of one value never
+    meet in a task.
+    """
+    rows = prepared.select(key, *[F.col(c).cast("double").alias(c) for c in columns]).dropna(subset=list(columns))
+    cells = rows.select(key, F.explode(F.array(*[F.struct(F.lit(i).alias("at"), F.col(c).alias("value"))
+                                                 for i, c in enumerate(columns)])).alias("cell")).select(key, "cell.*")
+    counts = cells.groupBy("at", "value").agg(F.count(F.lit(1)).cast("double").alias("rows"))
+    ranks = running_sums(counts, ["at"], [F.asc("value")], ["rows"]) \
+        .select("at", "value", (F.col("cum_rows") - (F.col("rows") - 1) / 2).alias("rank"))
+    ranked = cells.join(ranks, ["at", "value"]).groupBy(key).agg(
+        *[F.max(F.when(F.col("at") == i, F.col("rank"))).alias(f"r{i}") for i in range(len(columns))])
+    pairs = [(i, j) for i in range(len(columns)) for j in range(len(columns))]
+    found = ranked.agg(*[F.corr(f"r{i}", f"r{j}").alias(f"c{i}_{j}") for i, j in pairs])
+    return found.select(F.inline(F.array(*[
+        F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"), F.col(f"c{i}_{j}").alias("rho"))
+        for i, j in pairs])))
 
 
 def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,13 @@
 The merge rule keeps, per ``IDpol``, the load with the latest ``loaded_at``
 (then larger ``ClaimNb``, then larger ``Exposure``).  It is a maximum, so it
 is associative, commutative and idempotent: applying batches in any order,
-twice, or again after a crash gives the same table.  Each applied batch
-writes a new version of the target and then appends one row to a log of
-applied batches; a restart reads the log, continues from the last version
-and skips the batches already recorded.  A crash between the two writes
-leaves a version nobody points to, which the rerun overwrites.
+twice, or again after a crash gives the same table.  The target is a short
+list of parts: a batch adds its own part, and every eighth one merges the
+latest small parts into a larger one, so a row is rewritten once per power of
+eight batches and not by every batch.  A log records each applied batch with
+the parts of the target after it; a restart reads the log and skips the
+batches already recorded.  A crash before the log's row leaves a part nobody
+points to, which the rerun overwrites.
 
 :mod:`riskframe.streaming.policy_loads` runs the same merge on every
 micro-batch of a stream.
@@ -23,7 +25,9 @@ from riskframe.plans.policies import POLICY_COLUMNS, latest_loads
 from riskframe.session import run_folder
 from riskframe.sources import read_table
 
-LOG_SCHEMA = "seq int, batch string, version string"
+LOG_SCHEMA = "seq int, batch string, parts array<string>"
+#: Parts of one size that are merged into the next larger one.
+FAN_IN = 8
 
 
 def merge_loads(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -43,10 +47,9 @@ def _read_log(spark: SparkSession, out_dir: str) -> list:
 
 
 def current_target(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The winning load of every policy over all parts, or None before the first batch."""
     log = _read_log(spark, out_dir)
-    if not log:
-        return None
-    return spark.read.parquet(log[-1]["version"])
+    return merge_loads(None, spark.read.parquet(*log[-1]["parts"])) if log else None
 
 
 def apply_batch(spark: SparkSession, out_dir: str, key: str, batch: DataFrame,
@@ -55,11 +58,15 @@ def apply_batch(spark: SparkSession, out_dir: str, key: str, batch: DataFrame,
     log = _read_log(spark, out_dir)
     if not force and any(r["batch"] == key for r in log):
         return False
-    seq = (log[-1]["seq"] + 1) if log else 1
-    version = f"{out_dir}/target/v{seq:06d}"
-    merged = merge_loads(current_target(spark, out_dir), batch)
-    merged.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(seq, key, version)], LOG_SCHEMA).write.mode("append") \
+    seq, parts = (log[-1]["seq"] + 1, log[-1]["parts"]) if log else (1, [])
+    full, rest = 0, seq  # sizes that this batch fills up, each with FAN_IN - 1 parts before it
+    while rest % FAN_IN == 0:
+        full, rest = full + 1, rest // FAN_IN
+    keep = len(parts) - full * (FAN_IN - 1)
+    merged = merge_loads(spark.read.parquet(*parts[keep:]) if parts[keep:] else None, batch)
+    path = f"{out_dir}/target/v{seq:06d}"
+    merged.write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(seq, key, [*parts[:keep], path])], LOG_SCHEMA).write.mode("append") \
         .parquet(f"{out_dir}/applied_batches")
     return True
 
@@ -68,13 +75,24 @@ def month_key() -> F.Column:
     return F.date_format("loaded_at", "yyyy-MM")
 
 
+def in_month(key: str | None) -> F.Column:
+    """Rows of the month ``yyyy-MM``, or those without a load time."""
+    if key is None:
+        return F.col("loaded_at").isNull()
+    first = F.lit(f"{key}-01").cast("timestamp")
+    return (F.col("loaded_at") >= first) & (F.col("loaded_at") < F.add_months(first, 1).cast("timestamp"))
+
+
 def upsert_policy_loads_job(spark: SparkSession, root: str, out_dir: str,
                             order: list[str] | None = None) -> DataFrame:
-    """Apply every monthly batch of loads (in ``order`` if given) and return the target."""
-    raw = read_table(spark, root, "policy_years").withColumn("_batch", month_key())
-    keys = order or [r[0] for r in raw.select("_batch").distinct().orderBy("_batch").collect()]
+    """Apply every monthly batch of loads (in ``order`` if given) and return the target.
+
+    A batch is a range of ``loaded_at``, so the scan skips the files and row groups of other months.
+    """
+    raw = read_table(spark, root, "policy_years")
+    keys = order or [r[0] for r in raw.select(month_key().alias("month")).distinct().orderBy("month").collect()]
     for key in keys:
-        apply_batch(spark, out_dir, key, raw.filter(F.col("_batch") == key))
+        apply_batch(spark, out_dir, key, raw.filter(in_month(key)))
     return current_target(spark, out_dir).select(*POLICY_COLUMNS)
 
 

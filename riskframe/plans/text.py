@@ -273,16 +273,14 @@ class TfidfFeaturizer:
 def pad_sequences_of(cleaned: DataFrame, vocab: DataFrame, length: int = 200) -> DataFrame:
     """Token ids (unknown tokens dropped), the last ``length`` kept, padded left with 0.
 
-    The id map holds at most ``V`` entries; it is built as one map value and
-    broadcast, so documents are not shuffled.
+    The dictionary's size bounds what the hash join sends to all tasks.
     """
-    ids = vocab.filter(F.col("id").isNotNull()) \
-        .agg(F.map_from_entries(F.collect_list(F.struct("token", "id"))).alias("_ids"))
-    j = cleaned.select("SCASEID", tokens_of(F.col("clean_en")).alias("_t")) \
-        .crossJoin(F.broadcast(ids))
-    mapped = F.filter(F.transform("_t", lambda t: F.try_element_at(F.col("_ids"), t)),
-                      lambda x: x.isNotNull())
-    j = j.select("SCASEID", mapped.alias("_m"))
+    ids = vocab.filter(F.col("id").isNotNull()).select("token", "id")
+    tokens = cleaned.select("SCASEID", F.col("clean_en").isNotNull().alias("_any"),
+                            F.posexplode_outer(tokens_of(F.col("clean_en"))).alias("_at", "token"))
+    known = F.array_sort(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("_at", "id"))))
+    j = tokens.join(F.broadcast(ids), "token", "left").groupBy("SCASEID").agg(F.first("_any").alias("_any"), known.alias("_k"))
+    j = j.select("SCASEID", F.when(F.col("_any"), F.col("_k.id")).alias("_m"))
     n = F.size("_m")
     kept = F.when(n > length, F.slice("_m", -length, length)).otherwise(F.col("_m"))
     kept_n = F.least(n, F.lit(length))

@@ -169,3 +169,11 @@ def test_survival_tree_curves_are_leaf_kaplan_meier(spark, root_small):
             want.append(s)
         assert np.allclose(grp.curve.iloc[0], want[1:])
         assert all(a >= b - 1e-12 for a, b in zip(want, want[1:]))
+
+
+def test_reciprocal_sums_equal_their_terms(spark):
+    """On made-up counts."""
+    pairs = [(0, 1), (0, 19), (3, 25), (19, 21), (20, 20), (25, 4_000), (999_999, 1_000_000), (0, 100_000)]
+    got = spark.createDataFrame(pairs, "below long, top long").select(SV.reciprocal_sum(F.col("below"), F.col("top"))).collect()
+    for (below, top), (value,) in zip(pairs, got):
+        assert value == pytest.approx(sum(1 / k for k in range(below + 1, top + 1)), rel=1e-11, abs=1e-13)
