@@ -50,7 +50,8 @@ def partition_sums(df: DataFrame, columns: Sequence[str], fn: Callable[[dict], n
         yield pd.DataFrame({"v": [total.tolist()]})
 
     parts = df.select(*cols).mapInPandas(run, "v array<double>").collect()
-    return np.sum([np.array(r.v) for r in parts], axis=0) if parts else np.zeros(width)
+    # A sum that is not a number arrives as null.
+    return np.sum([np.array(r.v, dtype=float) for r in parts], axis=0) if parts else np.zeros(width)
 
 
 def ascent_step(h: np.ndarray, g: np.ndarray) -> np.ndarray:

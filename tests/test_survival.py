@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators.newton import newton_fit
 from riskframe.plans import survival as SV
 from tests.oracle import check_query
 
@@ -177,3 +178,16 @@ def test_reciprocal_sums_equal_their_terms(spark):
     got = spark.createDataFrame(pairs, "below long, top long").select(SV.reciprocal_sum(F.col("below"), F.col("top"))).collect()
     for (below, top), (value,) in zip(pairs, got):
         assert value == pytest.approx(sum(1 / k for k in range(below + 1, top + 1)), rel=1e-11, abs=1e-13)
+
+
+def test_newton_survives_a_first_step_whose_likelihood_overflows(spark):
+    rows = spark.createDataFrame([(float(i % 2), float(1 + i % 2)) for i in range(40)], "x double, y double")
+
+    def poisson(cols, theta):
+        x = np.column_stack([np.ones(len(cols["x"])), cols["x"]])
+        with np.errstate(over="ignore", invalid="ignore"):
+            mu = np.exp(x @ theta)
+            return (cols["y"] * (x @ theta) - mu).sum(), (cols["y"] - mu) @ x, -(x * mu[:, None]).T @ x
+
+    fit = newton_fit(rows, ["x", "y"], poisson, [-10.0, 0.0])
+    assert np.allclose(fit.theta, [0.0, math.log(2)], atol=1e-6)
