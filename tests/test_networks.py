@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskframe.operators.network import init_network, loss_and_grad, score_network
+from riskframe.operators.network import _blocks, init_network, loss_and_grad, score_network
 from riskframe.plans import networks as N
 from riskframe.plans.glm import gamma_glm, poisson_glm, severity_rows
 
@@ -78,3 +78,12 @@ def test_severity_network_meets_the_gamma_glm(spark, root_small):
         got = job(spark, root_small).filter("split = 'test'").toPandas().set_index("ClaimNumber").mu
         loss[name] = np.mean(2 * (claims[got.index] / got - 1 - np.log(claims[got.index] / got)))
     assert loss["network"] <= 1.02 * loss["glm"], loss
+
+
+def test_training_rows_are_dealt_out_to_all_cores(spark):
+    """Made-up rows that arrive in one part."""
+    rows = spark.range(0, 40_000, numPartitions=1).selectExpr(
+        "array(double(id), 1D) AS x", "1D AS y", "0D AS offset", "1D AS weight", "0D AS valid")
+    sizes = [len(r.rest) // 32 for r in _blocks(rows).collect()]
+    assert sum(sizes) == 40_000 and len(sizes) >= spark.sparkContext.defaultParallelism
+    assert max(sizes) <= 1.1 * 40_000 / spark.sparkContext.defaultParallelism
