@@ -141,6 +141,18 @@ def _confirmed(group: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(links)
 
 
+def with_parts(members: DataFrame, most: int = BLOCK) -> DataFrame:
+    """``members`` with the number of blocks, of about ``most`` classes, that their ``cluster`` is cut into.
+
+    Only clusters of several blocks are looked up, and every task has all of
+    these, at most one for every ``most`` members.  So no task gets a large
+    cluster whole.
+    """
+    large = members.groupBy("cluster").agg(F.ceil(F.count("*") / most).alias("parts")).where("parts > 1")
+    return (members.join(F.broadcast(large), "cluster", "left")
+            .withColumn("parts", F.coalesce("parts", F.lit(1).cast("long"))))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Component of near-duplicates of every row of ``docs``.
 
@@ -164,7 +176,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     heads = spark.read.parquet(f"{folder}/classes")
     classes = heads.select("digest", "id")
 
-    bands = heads.select("digest", F.explode("keys").alias("key"))
+    # Dealt out once: the heads of the buckets and the classes that join them read the same shuffled rows.
+    bands = heads.select("digest", F.explode("keys").alias("key")).repartition("key")
     buckets = (bands.groupBy("key").agg(F.min_by("digest", F.xxhash64("key", "digest")).alias("head"),
                                         F.count("*").alias("n")).where("n > 1"))
     pairs = (bands.join(buckets, "key").where("digest <> head")
@@ -177,11 +190,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = (found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
                .withColumnsRenamed({"node": "digest", "root": "cluster"}).checkpoint())
 
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     small = F.pmod(F.xxhash64("cluster"), F.lit(max(1, members.count() // BLOCK)))
     own = F.pmod(F.xxhash64("digest"), F.col("parts"))
     other = F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: (i != own) | (F.col("parts") == 1)))
-    placed = (members.join(sizes, "cluster").join(classes, "digest").withColumn("own", own).withColumn("other", other)
+    placed = (with_parts(members).join(classes, "digest").withColumn("own", own).withColumn("other", other)
               .select("id", "digest", "cluster",
                       F.when(F.col("parts") == 1, small).otherwise(F.col("cluster")).alias("task"),
                       F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))

@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from riskframe.llm.components import connected_components
-from riskframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from riskframe.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, with_parts
 
 
 def plain_components(nodes, linked):
@@ -64,3 +66,10 @@ def test_odd_rows(odd_docs, no_docs):
     left = drop_near_duplicates(odd_docs)
     assert left.columns == odd_docs.columns and left.count() == 6
     assert near_duplicate_groups(no_docs).count() == drop_near_duplicates(no_docs).count() == 0
+
+
+def test_members_of_a_large_cluster_stay_spread(spark):
+    members = spark.range(0, 1000, 1, 4).selectExpr("id digest", "if(id < 900, 0, id) cluster")
+    got = with_parts(members, 100).withColumn("task", F.spark_partition_id())
+    assert {(r.cluster == 0, r.parts) for r in got.collect()} == {(True, 9), (False, 1)}
+    assert got.where("cluster = 0").select("task").distinct().count() == 4
