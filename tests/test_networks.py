@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from riskframe.operators.network import _blocks, init_network, loss_and_grad, score_network
+from riskframe.operators.network import _blocks, init_network, loss_and_grad, restored, score_network
 from riskframe.plans import networks as N
 from riskframe.plans.glm import gamma_glm, poisson_glm, severity_rows
 
@@ -87,3 +88,16 @@ def test_training_rows_are_dealt_out_to_all_cores(spark):
     sizes = [len(r.rest) // 32 for r in _blocks(rows).collect()]
     assert sum(sizes) == 40_000 and len(sizes) >= spark.sparkContext.defaultParallelism
     assert max(sizes) <= 1.1 * 40_000 / spark.sparkContext.defaultParallelism
+
+
+def test_training_blocks_are_small_and_lossless(spark):
+    """Indicators are mostly zeros; all epochs read them, so they must not fill the memory."""
+    x = np.zeros((4000, 40))
+    x[np.arange(4000), np.arange(4000) % 33] = 1.0
+    x[:, 39] = np.random.default_rng(0).integers(0, 80, 4000) / 79
+    frame = pd.DataFrame({"x": x.tolist(), "y": 1.0, "offset": np.arange(4000) / 7, "weight": 1.0, "valid": 0.0})
+    blocks = _blocks(spark.createDataFrame(frame)).collect()
+    assert sum(len(b["x"]) for b in blocks) < x.nbytes / 4
+    rest = [np.frombuffer(b["rest"]).reshape(4, -1) for b in blocks]
+    got = np.concatenate([np.c_[r[1], restored(b["x"], r.shape[1], b["width"])] for r, b in zip(rest, blocks)])
+    assert (got[got[:, 0].argsort()] == np.c_[frame["offset"], x]).all()
