@@ -34,6 +34,8 @@ HELD_COUNTS = 1_000_000
 SWEEPS = 2
 #: Stands for the class of a word that a task does not hold.
 OPEN = 127
+#: Characters of text that a task splits into words at once; its arrays take many times as much memory.
+TEXT_BLOCK = 1 << 18
 #: Different words that a task counts before it sends them.
 COUNTED_WORDS = 150_000
 #: Words of a task whose neighbours are summed before they are sent.
@@ -53,7 +55,7 @@ def ending(block: WordBlock) -> np.ndarray:
 def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Word counts of a task's texts, merged over blocks before they are sent."""
     held, rows = [], 0
-    for part in blocks(frames):
+    for part in blocks(frames, size=TEXT_BLOCK):
         block = split_words(part["text"].tolist())
         hashes, first, counts = np.unique(block.hash, return_index=True, return_counts=True)
         held.append(pd.DataFrame({"word": hashes.view(np.int64), "ending": ending(block)[first], "n": counts}))
@@ -148,7 +150,7 @@ def word_codes(block: WordBlock, held: HashPlaces) -> np.ndarray:
 def coded(column: DataFrame, held: HashPlaces) -> DataFrame:
     """All texts as codes, written once for all later passes; ``rest`` has the hashes of words not at hand."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in blocks(frames):
+        for part in blocks(frames, size=TEXT_BLOCK):
             block = split_words(part["text"].tolist())
             codes = word_codes(block, held)
             rest = block.hash[np.delete(codes, block.first + np.arange(len(block.first))) < 0]
@@ -416,7 +418,7 @@ def score(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_co
     held_counts, texts = np.log10(model.held_counts + 1), model.texts
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in blocks(frames):
+        for part in blocks(frames, size=TEXT_BLOCK):
             block = split_words(part["text"].tolist())
             first = block.first
             codes = word_codes(block, classes.held)

@@ -98,7 +98,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the bytes between each start and end."""
-    power, inverse = _powers(1 << max(21, len(data).bit_length()))
+    # Two sizes serve nearly all blocks, so that the tables are seldom made anew; short blocks need little memory.
+    power, inverse = _powers(1 << (19 if len(data) < 1 << 19 else max(21, len(data).bit_length())))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * power[:len(data)], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))

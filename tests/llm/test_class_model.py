@@ -1,10 +1,12 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 
-from riskframe.llm.class_model import CLASSES, OWN_UNITS, exchange, held_out, score, train
+from riskframe.llm import words
+from riskframe.llm.class_model import CLASSES, OWN_UNITS, TEXT_BLOCK, exchange, held_out, score, train
 from riskframe.llm.words import split_words
 
 
@@ -81,3 +83,16 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     assert score(odd_docs, model).count() == 8 and score(no_docs, model).count() == 0
     untrained = train(no_docs)
     assert score(odd_docs, untrained).where("n_known = 0 and train_tokens = 0").count() == 8
+
+
+def test_short_blocks_need_little_memory():
+    words._powers.cache_clear()
+    text = "seven words of text for each line\n" * (TEXT_BLOCK // 34)
+    tracemalloc.start()
+    try:
+        block = split_words([text])
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+    longer = split_words([text, "x" * (1 << 20)])
+    assert (longer.hash[:-1] == block.hash).all()
