@@ -5,7 +5,7 @@ in a checkpoint folder, so a restarted query resumes where it stopped.  Every
 micro-batch is merged into the keyed target by
 :func:`riskframe.plans.loads.apply_batch` inside ``foreachBatch``; the merge is
 idempotent and order-free, so a micro-batch replayed after a failure changes
-nothing.  Rows equal in every column count once.
+nothing.  Rows equal in every column count once, since the merge keeps one row per policy.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def stream_policy_loads_job(spark: SparkSession, root: str, out_dir: str,
         stream = files.option("pathGlobFilter", "policy_years.parquet").parquet(root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, out_dir, f"micro-{batch_id:09d}", batch.dropDuplicates())
+        apply_batch(batch.sparkSession, out_dir, f"micro-{batch_id:09d}", batch)
 
     query = stream.writeStream.foreachBatch(upsert) \
         .option("checkpointLocation", f"{out_dir}/checkpoint") \
