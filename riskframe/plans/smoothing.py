@@ -249,6 +249,8 @@ def recalibrate_of(scored: DataFrame, alpha: float = 0.1, points: int = 100) ->
     Fitted on training policies (exposure-weighted), then applied to every
     policy by interpolation on the fitted grid.
     """
+    # Every model reads the joined rows several times; only a few columns are kept for that.
+    scored = scored.select("IDpol", "model", "split", "pred_freq", "y", "Exposure").persist()
     models = [r[0] for r in scored.select("model").distinct().orderBy("model").collect()]
     out = None
     for m in models:

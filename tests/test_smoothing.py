@@ -55,3 +55,20 @@ def test_poisson_gam_balances_training_cells(spark, root_tiny):
         .agg(F.sum("mu").alias("m"), F.sum("ClaimNb").alias("y")).first()
     # The B-spline bases sum to one, so the score equations balance the training totals.
     assert abs(t["m"] / t["y"] - 1) < 1e-3
+
+
+def test_recalibration_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def seen(x):
+        read.add(1)
+        return x
+
+    # Made-up predictions of two models.
+    scored = spark.createDataFrame(
+        [(i, m, "train" if i % 5 else "test", 0.05 + i / 1000, float(i % 10 == 0), 1.0) for i in range(400) for m in "ab"],
+        "IDpol long, model string, split string, pred_freq double, y double, Exposure double") \
+        .withColumn("pred_freq", seen("pred_freq"))
+    assert S.recalibrate_of(scored).toPandas().recalibrated.notna().sum() == 800
+    assert read.value == 800
