@@ -149,3 +149,12 @@ def test_coefficient_table_reproduces_the_scores(spark, root_small):
                 known &= (term, str(r[term])) not in unknown
                 log_rate += effect.get((term, str(r[term])), 0.0)
         assert not known or math.isclose(r["Exposure"] * math.exp(log_rate), r["mu"], rel_tol=1e-6)
+
+
+def test_fit_statistics_of_cells_equal_those_of_their_policies(spark, root_small):
+    train = G.glm_rows(spark, root_small).filter(F.col("split") == "train")
+    cells = G.term_cells(train)
+    model = G.fit_poisson_glm(cells, ["Region", "BonusMalusC"])
+    by_policy, by_cell = G.row_fit_statistics(train, model), G.cell_fit_statistics(cells, model)
+    assert by_cell.keys() == by_policy.keys()
+    assert all(math.isclose(by_cell[k], by_policy[k], rel_tol=1e-9) for k in by_policy)
