@@ -31,6 +31,8 @@ CONTROLS = ["noise_normal", "noise_uniform"]
 FEATURES = [*STANDARDIZED, *CONTROLS]
 #: |z| that a standard normal number exceeds once in a thousand cases.
 NOISE_WIDTH = 3.290527
+#: Claims whose slopes are held at once: one number per pair of features each.
+SLICE_CLAIMS = 500
 
 
 @dataclass(frozen=True)
@@ -145,8 +147,8 @@ def attention_interactions_of(claims: DataFrame, model: LocalModel) -> DataFrame
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = len(FEATURES)
         for frame in frames:
-            if len(frame):
-                x = np.stack(frame["x"].to_numpy())
+            for at in range(0, len(frame), SLICE_CLAIMS):
+                x = np.stack(frame["x"].iloc[at:at + SLICE_CLAIMS].to_numpy())
                 yield pd.DataFrame({
                     "feature": np.tile(np.repeat(FEATURES, n), len(x)), "other": np.tile(FEATURES, n * len(x)),
                     "bin": np.repeat(np.floor(x * 2) / 2, n, axis=1).ravel(), "slope": model.slopes(x).ravel()}) \

@@ -103,3 +103,11 @@ def test_interactions_are_mean_slopes(claims, model):
     for row in own.itertuples():
         at = np.floor(x[:, 0] * 2) / 2 == row.bin
         assert at.sum() == row.claims and np.isclose(slopes[at, 0, 1].mean(), row.slope)
+
+
+def test_interactions_do_not_depend_on_the_slices(claims, model, monkeypatch):
+    keys = ["feature", "other", "bin"]
+    whole = A.attention_interactions_of(claims, model).toPandas().set_index(keys)
+    monkeypatch.setattr(A, "SLICE_CLAIMS", 7)
+    sliced = A.attention_interactions_of(claims, model).toPandas().set_index(keys).loc[whole.index]
+    assert (sliced.claims == whole.claims).all() and np.allclose(sliced.slope, whole.slope)
