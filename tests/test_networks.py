@@ -101,3 +101,12 @@ def test_training_blocks_are_small_and_lossless(spark):
     rest = [np.frombuffer(b["rest"]).reshape(4, -1) for b in blocks]
     got = np.concatenate([np.c_[r[1], restored(b["x"], r.shape[1], b["width"])] for r, b in zip(rest, blocks)])
     assert (got[got[:, 0].argsort()] == np.c_[frame["offset"], x]).all()
+
+
+def test_given_offsets_choose_the_policies(spark, root_small):
+    every = N.network_rows(spark, root_small)
+    some = every.filter("IDpol % 7 = 0").select("IDpol", F.lit(0.25).alias("offset"))
+    got = N.network_rows(spark, root_small, offsets=some).toPandas().set_index("IDpol")
+    want = every.filter("IDpol % 7 = 0").toPandas().set_index("IDpol").loc[got.index]
+    assert len(got) == some.count() and (got.offset == 0.25).all()
+    assert np.array_equal(np.stack(got.x), np.stack(want.x)) and (got.valid == want.valid).all()
