@@ -179,18 +179,20 @@ def smoothed_bias(spark: SparkSession, root: str) -> DataFrame:
 # --- local quadratic recalibration -------------------------------------------------------
 
 def local_quadratic_grid(train: DataFrame, x: str, y: str, w: str, alpha: float = 0.1,
-                         points: int = 100) -> tuple[np.ndarray, np.ndarray]:
+                         points: int = 100, ranked: DataFrame | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Local quadratic fit of ``y`` on ``x`` (tricube weights) at ``points`` grid values.
 
     Grid points are quantiles of ``x``; each point's window holds the
     ``alpha`` share of rows nearest in rank (half below, half above), whose
     value range comes from the same quantiles.  A row joins only the grid
     points whose windows contain it, and the weighted moments per point are
-    one aggregate; each 3 x 3 system is solved on the driver.
+    one aggregate; each 3 x 3 system is solved on the driver.  The quantiles
+    are approximate and depend on how the rows are laid out; ``ranked`` gives
+    the same rows in the layout to use for them.
     """
     spark = train.sparkSession
     probs = np.linspace(0.0, 1.0, points)
-    qs = train.approxQuantile(x, sorted(set(np.clip(np.concatenate(
+    qs = (train if ranked is None else ranked).approxQuantile(x, sorted(set(np.clip(np.concatenate(
         [probs, probs - alpha / 2, probs + alpha / 2]), 0.0, 1.0).tolist())), 1e-4)
     qmap = dict(zip(sorted(set(np.clip(np.concatenate(
         [probs, probs - alpha / 2, probs + alpha / 2]), 0.0, 1.0).tolist())), qs))
@@ -243,11 +245,13 @@ def interpolate(x: Column, xs: np.ndarray, ys: np.ndarray) -> Column:
     return F.when(x <= F.lit(float(xs[0])), F.lit(float(ys[0]))).otherwise(expr)
 
 
-def recalibrate_of(scored: DataFrame, alpha: float = 0.1, points: int = 100) -> DataFrame:
+def recalibrate_of(scored: DataFrame, alpha: float = 0.1, points: int = 100,
+                   ranked: DataFrame | None = None) -> DataFrame:
     """Per model, the local quadratic smooth of observed frequency on predicted frequency.
 
     Fitted on training policies (exposure-weighted), then applied to every
-    policy by interpolation on the fitted grid.
+    policy by interpolation on the fitted grid.  ``ranked`` holds the same rows
+    in the layout from which the grid's quantiles are taken.
     """
     # Every model reads the joined rows several times; only a few columns are kept for that.
     scored = scored.select("IDpol", "model", "split", "pred_freq", "y", "Exposure").persist()
@@ -255,8 +259,9 @@ def recalibrate_of(scored: DataFrame, alpha: float = 0.1, points: int = 100) ->
     out = None
     for m in models:
         rows = scored.filter(F.col("model") == m).withColumn("_f", F.col("y") / F.col("Exposure"))
+        own = None if ranked is None else ranked.filter((F.col("model") == m) & (F.col("split") == "train"))
         xs, ys = local_quadratic_grid(rows.filter(F.col("split") == "train"), "pred_freq", "_f",
-                                      "Exposure", alpha, points)
+                                      "Exposure", alpha, points, own)
         part = rows.select("IDpol", "model", "split", "pred_freq",
                            interpolate(F.col("pred_freq"), xs, ys).alias("recalibrated"))
         out = part if out is None else out.unionByName(part)
@@ -264,7 +269,8 @@ def recalibrate_of(scored: DataFrame, alpha: float = 0.1, points: int = 100) ->
 
 
 def recalibrate(spark: SparkSession, root: str) -> DataFrame:
-    return recalibrate_of(model_scores_scored(spark, root))
+    scored = model_scores_scored(spark, root)
+    return recalibrate_of(scored, ranked=scored)
 
 
 # --- additive correction of the frequency GLM --------------------------------------------
